@@ -19,10 +19,13 @@ def test_burst_stream_drops_events_for_closed_windows(spark, scratch):
     early = [{"host": "h", "process_image": "C:\\net.exe", "time": at(f"2026-02-03 10:00:0{i}")}
              for i in range(6)]
     later = [{"host": "h", "process_image": "C:\\ping.exe", "time": at("2026-02-03 12:00:00")}]
+    # Spark drops late rows by the watermark of the batch before, so one more
+    # batch passes before the late row; by then the 10:00 window is emitted.
+    more = [{"host": "h", "process_image": "C:\\ping.exe", "time": at("2026-02-03 12:00:01")}]
     late = [{"host": "h", "process_image": "C:\\net.exe", "time": at("2026-02-03 10:01:00")}]
     closer = [{"host": "h", "process_image": "C:\\ping.exe", "time": at("2026-02-03 14:00:00")}]
     src = f"{scratch}/in"
-    for i, rows in enumerate([early, later, late, closer]):
+    for i, rows in enumerate([early, later, more, late, closer]):
         launches(spark, rows).coalesce(1).write.parquet(f"{src}/part-{i}")
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(src))
