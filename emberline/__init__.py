@@ -16,6 +16,15 @@ Subpackages:
 * ``streaming`` incremental versions of the burst rule, signal upsert and ingest
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs inside Spark tasks (pandas UDFs, grouped pandas
+# functions, partition writers) is shipped with each task by value, so the
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
