@@ -222,7 +222,9 @@ def network_job(connections_train: DataFrame, connections_test: DataFrame,
                 taxonomy_df: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame]:
     """Label, clean, encode and scale, fit the tree, save it and evaluate it.
 
-    Returns the fitted model and one row: model, test_rows, error, depth.
+    The confusion matrix and the error row are recorded as Parquet beside the
+    saved model (``<model_path>-metrics/confusion`` and ``/error``). Returns
+    the fitted model and the recorded row: model, test_rows, error, depth.
     """
     both = (connections_train.withColumn("split", F.lit("train"))
             .unionByName(connections_test.withColumn("split", F.lit("test")),
@@ -232,6 +234,14 @@ def network_job(connections_train: DataFrame, connections_test: DataFrame,
     i = labelled_connections(feat.recode_su_attempted(both), taxonomy_df)
     model = fit_tree(i)
     model.write().overwrite().save(model_path)
-    err = models.classification_error(models.predict(model, i.test))
-    return model, err.select(F.lit("decision_tree").alias("model"), "test_rows", "error",
-                             F.lit(models.tree_depth(model)).cast("int").alias("depth"))
+    scored = models.predict(model, i.test)
+    metrics = f"{model_path.rstrip('/')}-metrics"
+    models.confusion_matrix(scored, models.model_labels(model)).write.mode("overwrite") \
+        .parquet(f"{metrics}/confusion")
+    err = models.classification_error(scored).select(
+        F.lit("decision_tree").alias("model"), "test_rows", "error",
+        F.lit(models.tree_depth(model)).cast("int").alias("depth"))
+    err.write.mode("overwrite").parquet(f"{metrics}/error")
+    spark = connections_train.sparkSession
+    return model, spark.read.parquet(f"{metrics}/error").select(
+        "model", "test_rows", "error", "depth")
