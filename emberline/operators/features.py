@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import broadcast_if_small
 from emberline.schemas import (BINARY_FEATURES, FEATURE_NAMES,
                                NOMINAL_FEATURES, NUMERIC_FEATURES)
 
@@ -79,10 +80,12 @@ def label_attacks(connections: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each connection's attack category; unlisted or NULL attacks are 'unknown'.
 
     The unused ``success_pred`` column is not carried. The taxonomy is a
-    lookup of attack names; adaptive execution broadcasts it by measured size.
+    lookup of attack names and is broadcast once its size is checked: a
+    shuffle on ``attack_type`` would put every 'normal' record, often half of
+    all rows, into one partition.
     """
-    lookup = taxonomy.select(F.col("attack").alias("attack_type"),
-                             F.col("category").alias("attack_category"))
+    lookup = broadcast_if_small(taxonomy.select(F.col("attack").alias("attack_type"),
+                                                F.col("category").alias("attack_category")))
     labelled = connections.drop("success_pred").join(lookup, "attack_type", "left")
     return labelled.withColumn("attack_category",
                                F.coalesce(F.col("attack_category"), F.lit("unknown")))
@@ -230,10 +233,34 @@ class Preparation:
         self.binary = list(binary)
 
     @classmethod
-    def fit(cls, train_and_test: DataFrame, train: DataFrame) -> "Preparation":
-        const = {r["feature"] for r in constant_features(train).collect()}
-        numeric = [f for f in NUMERIC_FEATURES if f not in const]
-        return cls(fit_levels(train_and_test), fit_scaler(train, numeric))
+    def fit(cls, train_and_test: DataFrame, is_train: Column) -> "Preparation":
+        """Fit from one aggregation over train and test together.
+
+        One-hot levels come from all rows (as :func:`fit_levels`); constant
+        numeric features, means and population deviations from the rows
+        where ``is_train`` holds (as :func:`constant_features` and
+        :func:`fit_scaler`). Every aggregate is algebraic or a set of levels,
+        so each task pre-aggregates before the single shuffle.
+        """
+        def on_train(f: str) -> Column:
+            return F.when(is_train, F.col(f).cast("double"))
+
+        aggs = []
+        for f in NUMERIC_FEATURES:
+            aggs += [F.min(on_train(f)).alias(f"{f}__lo"), F.max(on_train(f)).alias(f"{f}__hi"),
+                     F.avg(on_train(f)).alias(f"{f}__m"),
+                     F.stddev_pop(on_train(f)).alias(f"{f}__s")]
+        aggs += [F.array_sort(F.collect_set(f)).alias(f"{f}__levels") for f in NOMINAL_FEATURES]
+        row = train_and_test.agg(*aggs).first()
+        levels = {f: list(row[f"{f}__levels"] or [])[1:] for f in NOMINAL_FEATURES}
+        scaler = {}
+        for f in NUMERIC_FEATURES:
+            lo, hi = row[f"{f}__lo"], row[f"{f}__hi"]
+            if lo is not None and lo == hi:
+                continue
+            mean, sd = row[f"{f}__m"], row[f"{f}__s"]
+            scaler[f] = (mean if mean is not None else 0.0, sd if sd else 1.0)
+        return cls(levels, scaler)
 
     def feature_columns(self) -> list[str]:
         return ([f"oh_{i}" for i, _ in enumerate(one_hot_columns(self.levels))]

@@ -33,7 +33,8 @@ def labelled_connections(connections: DataFrame, taxonomy_df: DataFrame) -> Inpu
     labelled = feat.label_attacks(connections, taxonomy_df)
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
-    return Inputs(labelled, train, test, feat.Preparation.fit(labelled, train))
+    return Inputs(labelled, train, test,
+                  feat.Preparation.fit(labelled, F.col("split") == "train"))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:

@@ -44,7 +44,8 @@ def test_standardize_with_population_deviation_and_constant_columns(spark):
     assert stats["b"] == (7.0, 1.0)
 
 
-def test_exact_nearest_neighbour_equals_brute_force(spark):
+@pytest.mark.parametrize("exhaustive_pairs", [0, 10**9], ids=["cells", "blocks"])
+def test_exact_nearest_neighbour_equals_brute_force(spark, exhaustive_pairs):
     rng = np.random.default_rng(7)
     train_x = rng.normal(size=(400, 5)).round(1)
     train_x[50] = train_x[10]
@@ -55,7 +56,8 @@ def test_exact_nearest_neighbour_equals_brute_force(spark):
     test = spark.createDataFrame([(1000 + i, v.tolist()) for i, v in enumerate(test_x)],
                                  "test_id long, vec array<double>")
     got = {r["test_id"]: r["train_id"] for r in
-           models.exact_nearest_neighbour(train, test, cells=8, block_rows=64).collect()}
+           models.exact_nearest_neighbour(train, test, cells=8, block_rows=64,
+                                          exhaustive_pairs=exhaustive_pairs).collect()}
     d = ((test_x[:, None, :] - train_x[None, :, :]) ** 2).sum(-1)
     want = {1000 + i: int(np.argmax(d[i] <= d[i].min() + 1e-9)) for i in range(len(test_x))}
     assert got == want
