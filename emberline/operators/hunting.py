@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import importlib.util
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,33 +98,74 @@ def clean_indicators(watchlist: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _indicator_finder(indicators: list[str]):
+    """A pandas UDF giving, per command, the distinct indicators it contains.
+
+    One Aho-Corasick automaton over all indicators scans each command once,
+    so the cost per command does not grow with the watch list. The
+    automaton is built on first use in each task and reused for its batches.
+    """
+    words = tuple(indicators)
+    built: list = []
+
+    def automaton():
+        if not built:
+            import ahocorasick
+            a = ahocorasick.Automaton()
+            for w in words:
+                a.add_word(w, w)
+            a.make_automaton()
+            built.append(a)
+        return built[0]
+
+    @F.pandas_udf("array<string>")
+    def found(cmds: pd.Series) -> pd.Series:
+        a = automaton()
+        return pd.Series([sorted({w for _, w in a.iter(c)}) if isinstance(c, str) else []
+                          for c in cmds])
+
+    return found
+
+
 def search_indicators(launches: DataFrame, watchlist: DataFrame,
                       max_broadcast: int = MAX_BROADCAST_INDICATORS) -> DataFrame:
     """Pairs of a launch and an indicator found literally in its command.
 
     Matching is a case-sensitive substring test, so '_' and '%' are plain
-    characters. The indicator list is counted first: a list within
-    ``max_broadcast`` is broadcast once; a longer list is split by hash into
-    rounds of about that size, each broadcast on its own, so no broadcast
-    grows with the watch list.
+    characters. The indicator list is counted first and handled in rounds
+    of at most ``max_broadcast`` indicators, so what is shipped to the
+    executors never grows with the watch list. Each round scans the
+    commands once with an Aho-Corasick automaton; without that module, each
+    round is a broadcast join on ``contains``.
     """
     indicators = clean_indicators(watchlist)
     n = indicators.count()
     rows = launches.where(F.col("process_cmd").isNotNull()).select(
         "time", "host", "process_guid", "process_cmd")
     rounds = max(1, -(-n // max_broadcast))
+    bucket = F.pmod(F.xxhash64("indicator"), F.lit(rounds))
+    parts = [indicators.where(bucket == i) for i in range(rounds)] if rounds > 1 else [indicators]
+    have_automaton = importlib.util.find_spec("ahocorasick") is not None
 
     def match(part: DataFrame) -> DataFrame:
-        return (rows.join(F.broadcast(part), F.col("process_cmd").contains(F.col("indicator")))
-                .select("indicator", "time", "host", "process_guid", "process_cmd"))
-
-    if rounds == 1:
-        return match(indicators)
-    bucket = F.pmod(F.xxhash64("indicator"), F.lit(rounds))
-    parts = [match(indicators.where(bucket == i)) for i in range(rounds)]
-    out = parts[0]
+        if not have_automaton:
+            return (rows.join(F.broadcast(part),
+                              F.col("process_cmd").contains(F.col("indicator")))
+                    .select("indicator", "time", "host", "process_guid", "process_cmd"))
+        # at most max_broadcast indicators, as counted above
+        words = sorted(r["indicator"] for r in part.collect())
+        if not words:
+            return rows.where(F.lit(False)).select(
+                F.lit(None).cast("string").alias("indicator"),
+                "time", "host", "process_guid", "process_cmd")
+        hits = rows.withColumn("found", _indicator_finder(words)(F.col("process_cmd")))
+        return (hits.where(F.size("found") > 0)
+                .select(F.explode("found").alias("indicator"),
+                        "time", "host", "process_guid", "process_cmd"))
+
+    out = match(parts[0])
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(match(p))
     return out
 
 
