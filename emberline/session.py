@@ -8,6 +8,7 @@ result tables put them under the cluster's checkpoint folder
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Raises when the session has none: jobs never fall back to a machine-local
-    temporary folder, because executors on other machines could not see it.
+    On a cluster, raises when the session names none: jobs never fall back
+    to a machine-local folder there, because executors on other machines
+    could not see it. A local-mode session, where the driver and executors
+    share one machine, gets a fresh folder of its own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; emberline jobs keep their tables and "
