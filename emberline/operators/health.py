@@ -37,3 +37,29 @@ def health_table(flat_runs: DataFrame) -> DataFrame:
     best = flat_runs.groupBy("run_id").agg(F.max(ranked).alias("_b"))
     return best.select("run_id", *[F.col(f"_b.{c}").alias(c)
                                    for c in RUN_COLUMNS if c != "run_id"])
+
+
+# Run states recorded by the tracker.
+RUN_STATUSES = ("FINISHED", "FAILED", "RUNNING", "KILLED")
+
+
+def health_summary(health_rows: DataFrame) -> DataFrame:
+    """Per rule (experiment and run name) and mode: how its runs went.
+
+    Counts runs in each state, the mean and longest duration of ended runs,
+    and the events read and alerts raised with their ratio (NULL when no
+    events were read), so a rule that stopped finishing, slowed down or
+    started to alert on everything stands out. ``health_rows`` holds one row
+    per run, as :func:`health_table` gives.
+    """
+    status = F.col("status")
+    totals = (health_rows.groupBy("experiment", "run_name", "mode")
+              .agg(F.count(F.lit(1)).alias("runs"),
+                   *[F.count_if(status == s).alias(s.lower()) for s in RUN_STATUSES],
+                   F.avg("duration_seconds").alias("mean_duration_seconds"),
+                   F.max("duration_seconds").alias("max_duration_seconds"),
+                   F.sum("incoming_events").alias("incoming_events"),
+                   F.sum("alerts").alias("alerts")))
+    return totals.withColumn(
+        "alerts_per_event",
+        F.when(F.col("incoming_events") > 0, F.col("alerts") / F.col("incoming_events")))

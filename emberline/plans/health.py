@@ -32,6 +32,13 @@ def health_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select(*health.RUN_COLUMNS)
 
 
+def detection_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each rule's runs went, from the run records merged one row per run."""
+    ensure_utc(spark)
+    runs = health.health_table(health.flatten_runs(read_table(spark, data_dir, "detection_runs")))
+    return health.health_summary(runs)
+
+
 def detection_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-rule run records, appended to a runs table and returned."""
     ensure_utc(spark)
