@@ -96,6 +96,22 @@ def attack_distribution(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
+def value_distribution(connections: DataFrame,
+                       features: Sequence[str] = tuple(NOMINAL_FEATURES + BINARY_FEATURES)
+                       ) -> DataFrame:
+    """Rows per split, feature and value (as text; NULL kept as its own value).
+
+    One scan unpivots the features and one aggregation counts them, with
+    partial counts per task before the shuffle, so a dominant value (most
+    records are 'tcp') never gathers its rows in one place. Shows levels that
+    occur only in test and stray codes in the binary flags.
+    """
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
+                      for f in features])
+    return (connections.select("split", F.explode(cells).alias("c"))
+            .groupBy("split", "c.feature", "c.value").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def recode_su_attempted(df: DataFrame) -> DataFrame:
     """su_attempted 2 becomes 0; other values and NULL are unchanged."""
     c = F.col("su_attempted")

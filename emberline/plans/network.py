@@ -61,6 +61,11 @@ def attack_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "connections"), taxonomy(spark, data_dir)))
 
 
+def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per split and value of every nominal and binary connection feature."""
+    return feat.value_distribution(read_table(spark, data_dir, "connections"))
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.describe_features(read_table(spark, data_dir, "connections"))
 
