@@ -95,3 +95,25 @@ def entity_edges(entities: DataFrame) -> DataFrame:
     """Signal -> entity edges weighted by the signal's risk."""
     return entities.select(F.col("signal_id").alias("src"), F.col("entity_id").alias("dst"),
                            F.col("risk_score").cast("int").alias("weight"))
+
+
+def entity_pivot(alerted_signals: DataFrame, entities: DataFrame) -> DataFrame:
+    """Entities shared by two or more alerted objects, one row per entity and object.
+
+    Each row carries how many of the object's signals name the entity, their
+    summed risk and the sorted rule names (at most one per rule), plus how
+    many alerted objects share the entity, which links hosts through a common
+    user, file, address or domain. Both groupings are counts and sums with
+    partial aggregation; no list of objects is gathered for an entity, so an
+    entity shared by every host costs one row per host.
+    """
+    named = entities.join(alerted_signals.select("signal_id", "object", "detection_name"),
+                          "signal_id")
+    per_object = named.groupBy("entity_id", "entity_type", "entity_value", "object").agg(
+        F.count(F.lit(1)).alias("signals"), F.sum("risk_score").alias("risk"),
+        F.array_sort(F.collect_set("detection_name")).alias("detection_names"))
+    shared = (per_object.groupBy("entity_id").agg(F.count(F.lit(1)).alias("objects_sharing"))
+              .where(F.col("objects_sharing") >= 2))
+    return per_object.join(shared, "entity_id").select(
+        "entity_id", "entity_type", "entity_value", "object", "signals",
+        F.col("risk").cast("long").alias("risk"), "detection_names", "objects_sharing")

@@ -18,7 +18,7 @@ from emberline.operators import signals as sig_ops
 from emberline.operators.detections import REVIEW_PERIOD_START, run_detections
 from emberline.operators.risk_events import to_risk_events as shape_risk_events
 from emberline.schemas import ALERT_COLUMNS, FINDING_SCHEMA, SIGNAL_COLUMNS
-from emberline.session import ensure_utc, scratch_path
+from emberline.session import cut_lineage, ensure_utc, scratch_path
 from emberline.sinks import tables as sink
 from emberline.sinks.events import FileTransport, RISK_EVENT_COLUMNS
 from emberline.sinks.events import send_risk_events as deliver_events
@@ -114,6 +114,12 @@ def entity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ent.entity_edges(ent.extract_entities(_alerted(spark, data_dir)))
 
 
+def entity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities that link two or more alerted objects, per entity and object."""
+    alerted = cut_lineage(_alerted(spark, data_dir))
+    return ent.entity_pivot(alerted, ent.extract_entities(alerted))
+
+
 def to_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_risk_events(_built_signals(spark, data_dir), RISK_INDEX, RISK_SOURCETYPE,
                              RISK_SOURCE, RISK_HOST)
