@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.ids import alert_id, signal_id
@@ -74,3 +74,40 @@ def hosts_needing_attention(findings: DataFrame, threshold: int = ALERT_THRESHOL
     return (grouped.where(F.col("total_risk") > threshold)
             .withColumn("alert_id", alert_id(F.col("earliest"), F.col("host")))
             .select("host", "earliest", "latest", "total_risk", "detection_names", "alert_id"))
+
+
+# The bucket of signals without a time: after every real bucket.
+UNTIMED_BUCKET = 2 ** 62
+
+
+def alert_timeline(alerted_signals: DataFrame, threshold: int = ALERT_THRESHOLD,
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """Each alerted object's signals in time order with the running risk total.
+
+    Signals are ordered by time (NULL times last), then signal id.
+    ``crossed_threshold`` marks the one signal whose running total first
+    exceeds ``threshold``. The running total is computed in two levels, so
+    no task holds all signals of a busy object: risk is summed per object and
+    time bucket of ``bucket_seconds``, a prefix over the buckets gives each
+    bucket's starting total (one row per bucket), and the running sum inside
+    each (object, bucket) group adds to it.
+    """
+    bucket = F.floor(F.unix_seconds("time") / F.lit(bucket_seconds)).cast("long")
+    keyed = alerted_signals.select(
+        "object", "signal_id", "time", "detection_name",
+        F.col("risk_score").cast("long").alias("risk_score"),
+        F.coalesce(bucket, F.lit(UNTIMED_BUCKET).cast("long")).alias("bucket"))
+    group = ["object", "bucket"]
+    per_bucket = keyed.groupBy(*group).agg(F.sum("risk_score").alias("bucket_risk"))
+    before = Window.partitionBy("object").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = per_bucket.select(
+        *group, F.coalesce(F.sum("bucket_risk").over(before), F.lit(0)).alias("start_risk"))
+    within = Window.partitionBy(*group).orderBy("time", "signal_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = (keyed.join(starts, group)
+               .withColumn("running_risk", F.col("start_risk") + F.sum("risk_score").over(within)))
+    crossed = ((F.col("running_risk") > threshold)
+               & (F.col("running_risk") - F.col("risk_score") <= threshold))
+    return running.select("object", "signal_id", "time", "detection_name", "risk_score",
+                          "running_risk", crossed.alias("crossed_threshold"))

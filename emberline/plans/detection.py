@@ -106,6 +106,12 @@ def alert_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.alert_signals(built, signals.risk_alerts(built))
 
 
+def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals of every alerted object in time order, with the running risk total."""
+    built = build_signals(spark, data_dir)
+    return signals.alert_timeline(signals.alert_signals(built, signals.risk_alerts(built)))
+
+
 def hosts_needing_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hosts need attention and why: row signatures rolled up per host."""
     return signals.hosts_needing_attention(run_signatures(spark, data_dir))
