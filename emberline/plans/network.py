@@ -33,8 +33,9 @@ def labelled_connections(connections: DataFrame, taxonomy_df: DataFrame) -> Inpu
     labelled = feat.label_attacks(connections, taxonomy_df)
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
+    # the fit reads only features and split, so it skips the labelling join
     return Inputs(labelled, train, test,
-                  feat.Preparation.fit(labelled, F.col("split") == "train"))
+                  feat.Preparation.fit(connections, F.col("split") == "train"))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
