@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import broadcast_if_small
@@ -129,27 +129,113 @@ def _long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
             .select("split", "c.feature", "c.value").where(F.col("value").isNotNull()))
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(values: DataFrame, stats: DataFrame, probs: Sequence[float],
+                    accuracy: int) -> DataFrame:
+    """Exact p-quantiles per (split, feature) by rank selection in narrow brackets.
+
+    ``values`` holds (split, feature, value) without NULLs; ``stats`` holds per
+    (split, feature) the count ``n``, ``vmin``, ``vmax`` and ``bracket``: the
+    approximate quantiles (``percentile_approx`` at ``accuracy``) at each
+    p - 3/accuracy, then at each p + 3/accuracy. The p-quantile interpolates
+    the sorted values at ranks floor(p (n - 1)) and ceil(p (n - 1)), as
+    Spark's ``percentile`` does.
+
+    Values are counted per distinct value; one pass counts, per target, the
+    rows below and inside its bracket and checks that the bracket holds both
+    ranks (the sketch's rank error is at most n / accuracy, so it does
+    whenever n >= accuracy; otherwise the target falls back to the full
+    range of a small group). Only the values inside the brackets, about
+    6 n / accuracy rows per target, are then ranked by a window, so no task
+    holds a feature's whole set of values.
+    """
+    k = len(probs)
+    pos = F.col("p") * (F.col("n") - 1)
+    targets = (stats.select("split", "feature", "n", "vmin", "vmax", "bracket",
+                            F.posexplode(F.array(*[F.lit(float(p)) for p in probs]))
+                            .alias("j", "p"))
+               .select("split", "feature", "j", "vmin", "vmax", pos.alias("pos"),
+                       F.floor(pos).cast("long").alias("r0"),
+                       F.ceil(pos).cast("long").alias("r1"),
+                       F.element_at("bracket", F.col("j") + 1).alias("lo"),
+                       F.element_at("bracket", F.col("j") + 1 + k).alias("hi")))
+    counted = values.groupBy("split", "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    # one row per (split, feature, quantile): bounded by the schema, not the data
+    per_target = broadcast_if_small(targets)
+    cover = (counted.join(per_target, ["split", "feature"])
+             .groupBy("split", "feature", "j")
+             .agg(F.sum(F.when(F.col("value") < F.col("lo"), F.col("c"))).alias("below"),
+                  F.sum(F.when(F.col("value").between(F.col("lo"), F.col("hi")), F.col("c")))
+                  .alias("inside")))
+    below, inside = F.coalesce(F.col("below"), F.lit(0)), F.coalesce(F.col("inside"), F.lit(0))
+    holds = (below <= F.col("r0")) & (below + inside >= F.col("r1") + 1)
+    brackets = broadcast_if_small(targets.join(cover, ["split", "feature", "j"]).select(
+        "split", "feature", "j", "pos", "r0", "r1",
+        F.when(holds, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
+        F.when(holds, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
+        F.when(holds, below).otherwise(F.lit(0)).alias("below")))
+    inner = (counted.join(brackets, ["split", "feature"])
+             .where(F.col("value").between(F.col("lo"), F.col("hi"))))
+    upto = Window.partitionBy("split", "feature", "j").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = inner.withColumn("end", F.col("below") + F.sum("c").over(upto))
+    start = F.col("end") - F.col("c")
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((start <= F.col(rank)) & (F.col(rank) < F.col("end")), F.col("value")))
+
+    picked = ranked.groupBy("split", "feature", "j", "pos", "r0", "r1").agg(
+        at("r0").alias("x0"), at("r1").alias("x1"))
+    q = F.when(F.col("r0") == F.col("r1"), F.col("x0")).otherwise(
+        (F.col("r1") - F.col("pos")) * F.col("x0") + (F.col("pos") - F.col("r0")) * F.col("x1"))
+    return picked.groupBy("split", "feature").agg(
+        *[F.max(F.when(F.col("j") == i, q)).alias(f"q{i}") for i in range(k)])
+
+
+# Values per (split, feature) up to which one task ranks a whole group.
+MAX_GROUP_VALUES = 5_000_000
+
+
 def describe_features(connections: DataFrame,
-                      features: Sequence[str] = tuple(BINARY_FEATURES + NUMERIC_FEATURES)) -> DataFrame:
+                      features: Sequence[str] = tuple(BINARY_FEATURES + NUMERIC_FEATURES),
+                      accuracy: int = 10_000,
+                      max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
     """Exact summary statistics per split and feature.
 
-    Moments come from Spark's own aggregates over the values. For the exact
-    quartiles the values are first counted per (split, feature, value), so a
-    quartile works on distinct values weighted by their counts rather than on
-    raw rows. Quartiles interpolate linearly between ranks.
+    Moments and extremes come from one aggregation over the values.
+    Quartiles interpolate linearly between ranks and are exact either way:
+    the largest (split, feature) group is counted first, and up to
+    ``max_group_values`` values each group is ranked whole (over its
+    distinct values with their counts) by Spark's ``percentile``; above it,
+    :func:`exact_quantiles` ranks only the values inside narrow brackets, so
+    no task holds a feature's whole set of values.
     """
     values = _long_values(connections, features)
-    moments = values.groupBy("split", "feature").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quartiles = (values.groupBy("split", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("split", "feature")
-                 .agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                                   F.col("n")).alias("q")))
-    return moments.join(quartiles, ["split", "feature"]).select(
-        "split", "feature", "count", "mean", "stddev", "min", F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+    largest = (values.groupBy("split", "feature").agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n")).first()[0] or 0)
+    d = 3.0 / accuracy
+    grid = [max(0.0, p - d) for p in QUARTILES] + [min(1.0, p + d) for p in QUARTILES]
+    bracketed = largest > max_group_values
+    extra = [F.percentile_approx("value", grid, accuracy).alias("bracket")] if bracketed else []
+    stats = values.groupBy("split", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"), F.min("value").alias("vmin"),
+        F.max("value").alias("vmax"), *extra)
+    if bracketed:
+        quartiles = exact_quantiles(values, stats, QUARTILES, accuracy)
+    else:
+        quartiles = (values.groupBy("split", "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+                     .groupBy("split", "feature")
+                     .agg(F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]),
+                                       F.col("c")).alias("q"))
+                     .select("split", "feature",
+                             *[F.col("q")[i].alias(f"q{i}") for i in range(len(QUARTILES))]))
+    return stats.join(quartiles, ["split", "feature"]).select(
+        "split", "feature", F.col("n").alias("count"), "mean", "stddev",
+        F.col("vmin").alias("min"), F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"), F.col("vmax").alias("max"))
 
 
 def approx_feature_quartiles(connections: DataFrame,
