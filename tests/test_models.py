@@ -116,3 +116,13 @@ def test_pca_matches_numpy_and_kmeans_is_a_fixed_point(spark, inputs):
     d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
     own = d[np.arange(len(x)), lab]
     assert np.all(own <= d.min(1) * (1 + 1e-9) + 1e-12)
+
+
+def test_approximate_neighbours_label_every_row_and_mostly_agree(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    exact = {r["conn_id"]: r["prediction"] for r in network.knn_classify(spark, data_dir).collect()}
+    approx = {r["conn_id"]: r["prediction"]
+              for r in network.approx_nearest_neighbour(spark, data_dir).collect()}
+    assert set(approx) == set(exact) and None not in approx.values()
+    agree = sum(approx[k] == exact[k] for k in exact) / len(exact)
+    assert agree >= 0.97
