@@ -126,3 +126,18 @@ def test_approximate_neighbours_label_every_row_and_mostly_agree(spark, data_roo
     assert set(approx) == set(exact) and None not in approx.values()
     agree = sum(approx[k] == exact[k] for k in exact) / len(exact)
     assert agree >= 0.97
+
+
+def test_confusion_matrix_and_error_agree(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    cells = network.confusion_matrix(spark, data_dir).collect()
+    [err] = network.classification_error(spark, data_dir).collect()
+    test_rows = sum(r["rows"] for r in cells)
+    right = sum(r["rows"] for r in cells
+                if r["attack_category"] == r["prediction"] and r["attack_category"] != "unknown")
+    assert test_rows == err["test_rows"]
+    assert err["errors"] == test_rows - right
+    assert abs(err["error"] - (test_rows - right) / test_rows) < 1e-12
+    truths = {r["attack_category"] for r in cells}
+    predicted = {r["prediction"] for r in cells}
+    assert len(cells) == len(truths) * len(predicted)
