@@ -230,7 +230,8 @@ def network_job(connections_train: DataFrame, connections_test: DataFrame,
     """Label, clean, encode and scale, fit the tree, save it and evaluate it.
 
     The confusion matrix and the error row are recorded as Parquet beside the
-    saved model (``<model_path>-metrics/confusion`` and ``/error``). Returns
+    saved model (``<model_path>-metrics/confusion`` and ``/error``); none of
+    these paths may exist yet, so nothing stored is overwritten. Returns
     the fitted model and the recorded row: model, test_rows, error, depth.
     """
     both = (connections_train.withColumn("split", F.lit("train"))
@@ -240,15 +241,15 @@ def network_job(connections_train: DataFrame, connections_test: DataFrame,
         both = both.withColumn("conn_id", F.monotonically_increasing_id())
     i = labelled_connections(feat.recode_su_attempted(both), taxonomy_df)
     model = fit_tree(i)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = models.predict(model, i.test)
     metrics = f"{model_path.rstrip('/')}-metrics"
-    models.confusion_matrix(scored, models.model_labels(model)).write.mode("overwrite") \
+    models.confusion_matrix(scored, models.model_labels(model)).write.mode("errorifexists") \
         .parquet(f"{metrics}/confusion")
     err = models.classification_error(scored).select(
         F.lit("decision_tree").alias("model"), "test_rows", "error",
         F.lit(models.tree_depth(model)).cast("int").alias("depth"))
-    err.write.mode("overwrite").parquet(f"{metrics}/error")
+    err.write.mode("errorifexists").parquet(f"{metrics}/error")
     spark = connections_train.sparkSession
     return model, spark.read.parquet(f"{metrics}/error").select(
         "model", "test_rows", "error", "depth")

@@ -3,6 +3,9 @@
 import glob
 import json
 import os
+import uuid
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -101,3 +104,16 @@ def test_risk_events_are_delivered_once_in_bounded_batches(spark, scratch):
     event = json.loads(payloads[0]["event"])
     assert event["risk_object_type"] == "system" and isinstance(event["time"], int)
     assert event["references"][0] == "CAR-2013-03-001"
+
+
+def test_launch_table_replaces_only_external_tables(spark, scratch):
+    name = "launch_recreate_test"
+    sink.create_launch_table(spark, name, f"{scratch}/first")
+    sink.create_launch_table(spark, name, f"{scratch}/second")
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    assert location["data_type"].endswith("/second")
+    managed = f"launch_managed_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable(managed)
+    with pytest.raises(ValueError):
+        sink.create_launch_table(spark, managed, f"{scratch}/third")
+    assert spark.table(managed).count() == 1
