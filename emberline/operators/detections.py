@@ -73,3 +73,27 @@ def detection_run_metrics(launches: DataFrame, findings: DataFrame | None = None
                     F.lit(mode).alias("mode"),
                     F.col("incoming").cast("long").alias("incoming_events"),
                     F.coalesce(F.col("alerts"), F.lit(0)).cast("long").alias("alerts")))
+
+
+def rule_overlap(findings: DataFrame, rule_names: list[str]) -> DataFrame:
+    """Per pair of the given rules (rule_a < rule_b), the launches both flag.
+
+    ``findings`` carry the launch's process guid as ``evidence_key``. Each
+    launch's distinct rule names are gathered (at most ``len(rule_names)``)
+    and paired inside that small list, so the pairs per launch are bounded by
+    the number of rules, never by the data; the pair counts aggregate
+    partially before the shuffle.
+    """
+    per_launch = (findings.where(F.col("detection_name").isin(rule_names)
+                                 & F.col("evidence_key").isNotNull())
+                  .groupBy("evidence_key")
+                  .agg(F.array_sort(F.collect_set("detection_name")).alias("rules"))
+                  .where(F.size("rules") >= 2))
+    rules = F.col("rules")
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(rules) - 1),
+        lambda i: F.transform(F.slice(rules, i + 1, F.size(rules)),
+                              lambda r: F.struct(F.element_at(rules, i).alias("rule_a"),
+                                                 r.alias("rule_b")))))
+    return (per_launch.select(F.explode(pairs).alias("p"))
+            .groupBy("p.rule_a", "p.rule_b").agg(F.count(F.lit(1)).alias("shared_launches")))

@@ -84,6 +84,13 @@ def run_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.run_detections(_launches(spark, data_dir), REVIEW_PERIOD_START)
 
 
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of process-level rules and how many launches both flag."""
+    names = ([r.name for r in sig.ROW_SIGNATURES]
+             + [r.name for r in first_seen.FIRST_SEEN_RULES])
+    return detections.rule_overlap(run_detections(spark, data_dir), names)
+
+
 def detection_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.detection_run_metrics(_launches(spark, data_dir), mode="production",
                                             period_start=REVIEW_PERIOD_START)

@@ -163,3 +163,13 @@ def test_indicator_search_is_literal(spark):
         ("50%", "50% off"), ("inv_1.doc", "open inv_1.doc")]
     split = hunting.search_indicators(df, watch, max_broadcast=1).collect()
     assert sorted(r["process_cmd"] for r in split) == sorted(r["process_cmd"] for r in found)
+
+
+def test_rule_overlap_counts_launches_per_rule_pair(spark):
+    from emberline.operators.detections import rule_overlap
+    rows = [("g1", "a"), ("g1", "b"), ("g1", "c"), ("g1", "a"),   # a repeated finding counts once
+            ("g2", "a"), ("g2", "c"), ("g3", "b"), (None, "a"), (None, "b"), ("g4", "z")]
+    findings = spark.createDataFrame(rows, "evidence_key string, detection_name string")
+    got = {(r["rule_a"], r["rule_b"]): r["shared_launches"]
+           for r in rule_overlap(findings, ["a", "b", "c"]).collect()}
+    assert got == {("a", "b"): 1, ("a", "c"): 2, ("b", "c"): 1}
