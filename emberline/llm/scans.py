@@ -64,6 +64,11 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str |
                 yield ids[first:], texts[first:]
 
 
+def lists(values: np.ndarray, borders: np.ndarray) -> pa.ListArray:
+    """A list column whose i-th list is ``values[borders[i]:borders[i + 1]]``."""
+    return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values))
+
+
 class Words(NamedTuple):
     """The words of several texts, in order: 64-bit hash, text number, length in bytes."""
 
