@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.llm.scans import scan_texts
-from emberline.llm.tokens import PieceEncoder, id_lists
+from emberline.llm.tokens import PieceEncoder, id_lists, vocabulary_file
 from emberline.sources.tables import read_table
 
 # How this vocabulary splits text into words before merging; its published pattern.
@@ -209,8 +208,6 @@ def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Round-trip fingerprints of every document under a byte-level vocabulary.
 
-    ``vocabulary`` defaults to byte_bpe_50k.json in the folder that the
-    TOKENIZER_DIR environment variable names.
+    ``vocabulary`` defaults to byte_bpe_50k.json (see vocabulary_file()).
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return round_trip(read_table(spark, data_dir, "documents"), vocabulary)
+    return round_trip(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_file())

@@ -9,7 +9,6 @@ keeps, so the work grows with the number of possible cuts only.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left
 from collections import deque
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.llm.bpe import codec
 from emberline.llm.scans import scan_texts
-from emberline.llm.tokens import library_encoder, pack_ids
+from emberline.llm.tokens import library_encoder, pack_ids, vocabulary_file
 from emberline.sources.tables import read_table
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -157,8 +156,6 @@ def cut_at_powers(pieces: list[tuple], total: int) -> list[tuple]:
 def pack_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens.
 
-    ``tokenizer`` defaults to byte_bpe_50k.json in the folder that the
-    TOKENIZER_DIR environment variable names.
+    ``tokenizer`` defaults to byte_bpe_50k.json (see vocabulary_file()).
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer or vocabulary_file())

@@ -8,7 +8,6 @@ stated rule.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.llm.bpe import codec
 from emberline.llm.scans import scan_texts
-from emberline.llm.tokens import library_encoder
+from emberline.llm.tokens import library_encoder, vocabulary_file
 from emberline.sources.tables import read_table
 
 SECTIONS = "section long, start_char long, n_chars long, n_tokens long"
@@ -78,8 +77,6 @@ def count_tokens(docs: DataFrame, vocabulary: str, rule: str = "first", id_col:
 def tokens_per_line(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of every line of every document, to see where a corpus's tokens go.
 
-    ``vocabulary`` defaults to byte_bpe_50k.json in the folder that the
-    TOKENIZER_DIR environment variable names.
+    ``vocabulary`` defaults to byte_bpe_50k.json (see vocabulary_file()).
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_file())

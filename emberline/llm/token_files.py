@@ -9,7 +9,6 @@ metadata columns, without touching the rest.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.scans import scan_texts
-from emberline.llm.tokens import id_lists, library_encoder, pack_ids
+from emberline.llm.tokens import id_lists, library_encoder, pack_ids, vocabulary_file
 from emberline.session import scratch_path
 from emberline.sources.tables import read_table
 
@@ -95,10 +94,9 @@ def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer: str | No
                          end_id: int = 2) -> DataFrame:
     """Write all documents as token files, read them back and fingerprint each one's ids.
 
-    ``tokenizer`` defaults to word_bpe_49k.json in the folder that the
-    TOKENIZER_DIR environment variable names.
+    ``tokenizer`` defaults to word_bpe_49k.json (see vocabulary_file()).
     """
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), path,
-                      tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)
+                      tokenizer or vocabulary_file("word_bpe_49k.json"), end_id)
     return checksum_ids(read_token_files(spark, path))

@@ -84,6 +84,11 @@ def id_lists(packed: Iterable[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), values)
 
 
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that the TOKENIZER_DIR environment variable names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def library_encoder(path: str, keeps_spaces: bool) -> PieceEncoder:
     """The encoder of a `tokenizers` file, loaded once per Python worker."""
     if (path, keeps_spaces) not in _encoders:
