@@ -45,18 +45,22 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     windows = F.transform("__words", lambda word, i: F.xxhash64(
         word, F.get("__words", i + 1), F.get("__words", i + 2)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return (docs
-            .withColumn("__words", F.filter(F.split(text, SPACES), lambda word: word != ""))
-            .withColumn("__joined", F.array_join("__words", ""))
-            .withColumn("__lines", lines)
-            .withColumn("n_words", F.size("__words").cast("long"))
-            .withColumn("word_chars", F.char_length("__joined").cast("long"))
-            .withColumn("n_symbols", F.char_length(F.regexp_replace("__joined", SYMBOLS, "")).cast("long"))
-            .withColumn("n_shouts", F.char_length(F.regexp_replace("__joined", "[^A-Z!]+", "")).cast("long"))
-            .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
-            .withColumn("__windows", F.when(F.size("__words") > 3, F.slice(windows, 1, F.size("__words") - 2)))
-            .withColumn("n_repeat_words", repeated_words(F.col("__windows")).cast("long"))
-            .drop("__words", "__joined", "__lines", "__windows"))
+    counted = (docs.drop(*COUNTS, "n_shouts")
+               .withColumn("__words", F.filter(F.split(text, SPACES), lambda word: word != ""))
+               .withColumn("__joined", F.array_join("__words", ""))
+               .withColumn("__lines", lines)
+               .withColumn("n_words", F.size("__words").cast("long"))
+               .withColumn("word_chars", F.char_length("__joined").cast("long"))
+               .withColumn("n_symbols", F.char_length(F.regexp_replace("__joined", SYMBOLS, "")).cast("long"))
+               .withColumn("n_shouts", F.char_length(F.regexp_replace("__joined", "[^A-Z!]+", "")).cast("long"))
+               .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
+               .withColumn("__windows", F.when(F.size("__words") > 3, F.slice(windows, 1, F.size("__words") - 2)))
+               .withColumn("n_repeat_words", repeated_words(F.col("__windows")).cast("long"))
+               .drop("__words", "__joined", "__lines", "__windows"))
+    # Filters on the counts stop at the explode. Moved below it, each would count the texts anew.
+    counts = F.explode(F.array(F.struct(*COUNTS, "n_shouts"))).alias("__counts")
+    kept = [c for c in docs.columns if c not in (*COUNTS, "n_shouts")]
+    return counted.select(*kept, counts).select(*kept, "__counts.*")
 
 
 def repeated_words(windows: Column) -> Column:
@@ -206,7 +210,7 @@ def judge_texts(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> D
     for rule in rules:
         verdict = verdict.when(holds(rule), False)
     return (text_statistics(docs, text_col).withColumn("base_failed", failed)
-            .withColumn("kept", verdict.otherwise(True)).drop("n_shouts"))
+               .withColumn("kept", verdict.otherwise(True)).drop("n_shouts"))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
