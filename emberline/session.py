@@ -8,6 +8,7 @@ result tables put them under the cluster's checkpoint folder
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -53,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     if not root:
         raise RuntimeError(
