@@ -29,7 +29,7 @@ from emberline.sources.tables import read_table
 GRAM_BITS = np.uint64(55)
 assert TEXTS_AT_ONCE <= 1 << 9
 # N-grams below this number are counted; one in more than FREQUENT texts is frequent.
-COUNTED = np.uint64(0.4 * 2**55)
+COUNTED = np.uint64(0.3 * 2**55)
 FREQUENT = 12
 # Largest bit table, in bits (32 MB).
 MOST_BITS = 1 << 28
@@ -127,20 +127,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be from 80 to 100")
-    spark = docs.sparkSession
-
-    def digest(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
-        for ids, texts in found:
-            sets = GramSets(texts, words)
-            yield [ids, sets.sizes, sets.fingerprints()]
-
-    path = scratch_path(spark, "text-sets")
-    scan_texts(docs, id_col, text_col, "n_shingles long, set_id long", digest).write.parquet(path)
-    digests = spark.read.parquet(path)
+    digests, keys = index_texts(docs, words, percent, id_col, text_col)
     # Copies become one set, so that no step below meets a large group of them.
     distinct = (digests.filter("n_shingles > 0").groupBy("set_id")
                 .agg(F.min(id_col).alias("first"), F.first("n_shingles").alias("n")))
-    keys = index_texts(docs, words, percent, id_col, text_col)
     roots = link_sets(docs, distinct, keys, words, percent, id_col, text_col)
     named = roots.join(distinct, roots.node == distinct.set_id).select("node", "root", "first")
     lowest = (named.union(distinct.join(roots.select(F.col("root").alias("set_id")).distinct(), "set_id")
@@ -154,8 +144,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
 
 
-def index_texts(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Index keys of all texts: ``key``, ``set_id`` and the set's size ``n``, stored once."""
+def index_texts(docs: DataFrame, words: int, percent: int, id_col: str,
+                text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every text's id, ``n_shingles`` and ``set_id``, and the index: ``key``, ``set_id`` and set size ``n``.
+
+    Equal sets share their ``set_id`` and are indexed once. One pass writes both.
+    """
     spark = docs.sparkSession
 
     def count(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
@@ -172,24 +166,28 @@ def index_texts(docs: DataFrame, words: int, percent: int, id_col: str, text_col
         (bit_table(counted, "gram"), bit_table(counted.filter(F.col("times") > FREQUENT), "gram")))
 
     def index(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
-        for _, texts in found:
+        for ids, texts in found:
             sets = GramSets(texts, words)
             keys, owner = index_keys(sets, *tables.value, percent)
-            yield [[None] * len(keys), keys, sets.fingerprints()[owner], sets.sizes[owner]]
+            names = sets.fingerprints()
+            yield [ids, np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64), names, sets.sizes]
+            yield [[None] * len(keys), np.ones(len(keys), np.int32), keys, names[owner], sets.sizes[owner]]
 
     path = scratch_path(spark, "text-index")
-    (scan_texts(docs, id_col, text_col, "key long, set_id long, n long", index)
-     .drop(id_col).distinct().write.parquet(path))
-    return spark.read.parquet(path)
+    (scan_texts(docs, id_col, text_col, "is_key int, key long, set_id long, n_shingles long", index)
+     .write.partitionBy("is_key").parquet(path))
+    stored = spark.read.parquet(path)
+    return (stored.filter("is_key = 0").select(id_col, "n_shingles", "set_id"),
+            stored.filter("is_key = 1").select("key", "set_id", F.col("n_shingles").alias("n")).distinct())
 
 
 def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int, percent: int, id_col: str,
               text_col: str) -> DataFrame:
     """``node`` and ``root`` of every set that links with another.
 
-    First each set meets the smallest set under its key; most copies of a text
-    are joined that way at a cost linear in their number. Then sets under one
-    key that are still apart meet each other.
+    The smallest set under a key leads it. First each set meets the set that
+    leads most of its keys; that joins most copies of a text at a cost linear
+    in their number. Then sets under one key that are still apart meet each other.
     """
     spark = docs.sparkSession
     several = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("n", "set_id")).alias("lead"))
@@ -197,8 +195,7 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     path = scratch_path(spark, "text-candidates")
     busy.write.parquet(path)
     busy = spark.read.parquet(path)
-    wanted = bit_table(busy.select("set_id").distinct().join(distinct, "set_id")
-                       .select(F.xxhash64("first").alias("at")), "at")
+    wanted = (busy.select("set_id").distinct().join(distinct, "set_id").select(F.xxhash64("first").alias("at")))
     grams = stored_sets(docs, wanted, words, id_col, text_col)
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -210,7 +207,8 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
 
     close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     to_lead = (busy.select(F.col("set_id").alias("a"), "n", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("m"))
-               .filter(f"a != b and {close}").select("a", "b").distinct())
+               .filter(f"a != b and {close}").groupBy("a", "b").agg(F.count("*").alias("keys"))
+               .groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
     path = scratch_path(spark, "text-links")
     verified(to_lead).write.parquet(path)
     links = spark.read.parquet(path)
@@ -229,22 +227,23 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     return connected_components(links.union(more)) if more.take(1) else roots
 
 
-def stored_sets(docs: DataFrame, wanted: BitTable, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``set_id`` and ``grams`` of the texts whose hashed id is in the table, stored once."""
+def stored_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+    """``set_id`` and ``grams`` of the texts whose hashed id is among ``wanted``, stored once."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(wanted)
+    shared = spark.sparkContext.broadcast(bit_table(wanted, "at"))
     tagged = docs.select(F.xxhash64(id_col).alias("at"), F.col(text_col).alias("text"))
 
     def collect(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for ids, texts in found:
             chosen = np.flatnonzero(shared.value.holds(np.array(ids, np.int64)))
-            sets = GramSets([texts[i] for i in chosen], words)
             if len(chosen):
+                sets = GramSets([texts[i] for i in chosen], words)
                 yield [[ids[i] for i in chosen], sets.fingerprints(), lists(sets.grams.view(np.int64), sets.borders)]
 
     path = scratch_path(spark, "candidate-sets")
-    scan_texts(tagged, "at", "text", "set_id long, grams array<long>", collect).drop("at").write.parquet(path)
-    return spark.read.parquet(path).dropDuplicates(["set_id"])
+    scan_texts(tagged, "at", "text", "set_id long, grams array<long>", collect).write.parquet(path)
+    # The bit table lets a few other texts through, among them copies of wanted ones.
+    return spark.read.parquet(path).join(wanted, "at", "left_semi").drop("at")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
