@@ -17,15 +17,15 @@ def sample_rows(rows: DataFrame, id_col: str, most: int) -> DataFrame:
 
 
 def without_copies(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Keep one text (of the smallest id) for each smallest hash of a long word.
+    """Keep one text (of the smallest id) for each smallest hash of three neighbouring words.
 
     Near copies mostly share it, so that one much-copied text doesn't pass for
-    evidence from many. A few unrelated texts that share it go too, which is
-    harmless in a training sample.
+    evidence from many.
     """
-    long_words = F.filter(F.split(F.lower(text_col), r"\s+"), lambda word: F.length(word) > 8)
-    smallest = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
-    return (texts.groupBy(F.coalesce(smallest, F.xxhash64(text_col)).alias("smallest"))
+    split = texts.withColumn("__words", F.split(F.lower(text_col), r"\s+"))
+    smallest = F.array_min(F.transform("__words", lambda word, i: F.xxhash64(
+        word, F.get("__words", i + 1), F.get("__words", i + 2))))
+    return (split.groupBy(smallest.alias("smallest"))
             .agg(F.min(F.struct(id_col, *[c for c in texts.columns if c != id_col])).alias("row"))
             .select("row.*"))
 

@@ -239,7 +239,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most
     false = np.concatenate([np.cumsum((1 - side)[::-1])[::-1], [0]]) / max(1, (1 - side).sum())
     best = np.flatnonzero(missed + 4 * false == (missed + 4 * false).min())
     at = int(best[len(best) // 2])
-    limit = (values[max(at - 1, 0)] + values[min(at, len(values) - 1)]) / 2
+    # A word that shares nothing with any example has the value 0, and is harmless.
+    limit = (max(values[max(at - 1, 0)], 0.0) + max(values[min(at, len(values) - 1)], 0.1)) / 2
     spread = np.median(np.abs(values - limit))
     return ToxicityModel(model.weights, float(limit), 3 / max(float(spread), 1e-6))
 
