@@ -92,7 +92,7 @@ def subsequences(letters: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, flo
 
 
 def word_scores(letters: Letters, weights: np.ndarray) -> np.ndarray:
-    """The kernel machine's value for each word, before its offset."""
+    """The kernel machine's value for each word; 0 for words like no example."""
     total = np.zeros(len(letters.codes))
     norm = np.zeros(len(letters.codes))
     for slots, inside, decay in subsequences(letters):
@@ -145,18 +145,20 @@ def train_machine(toxic: dict[str, int], clean: dict[str, int], landmarks: int =
     values, vectors = np.linalg.eigh(kernel[chosen])
     strong = values > 1e-6 * values[-1]
     root = vectors[:, strong] / np.sqrt(values[strong])
-    features = np.hstack([kernel @ root, np.ones((len(words), 1))])
-    side = np.where(np.arange(len(words)) < len(toxic), 1.0, -1.0)
-    plane = np.zeros(features.shape[1])
+    features = kernel @ root
+    bad = np.arange(len(words)) < len(toxic)
+    # Toxic words should reach 1 and clean ones stay at or below 0, the value of an unknown word.
+    inside, plane = np.ones(len(words), bool), np.zeros(features.shape[1])
     for _ in range(30):
-        inside = side * (features @ plane) < 1
         x, w = features[inside], share[inside, None]
-        new = np.linalg.solve(x.T @ (x * w) + penalty * np.eye(len(plane)), x.T @ (w[:, 0] * side[inside]))
+        new = np.linalg.solve(x.T @ (x * w) + penalty * np.eye(len(plane)), x.T @ (w[:, 0] * bad[inside]))
         if np.allclose(new, plane, atol=1e-6):
             break
         plane = new
+        values = features @ plane
+        inside = np.where(bad, values < 1, values > 0)
     folded = np.zeros(SLOTS, np.float32)
-    folded[used] = (root @ plane[:-1]) @ basis
+    folded[used] = (root @ plane) @ basis
     return folded
 
 
@@ -239,7 +241,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most
     false = np.concatenate([np.cumsum((1 - side)[::-1])[::-1], [0]]) / max(1, (1 - side).sum())
     best = np.flatnonzero(missed + 4 * false == (missed + 4 * false).min())
     at = int(best[len(best) // 2])
-    # A word that shares nothing with any example has the value 0, and is harmless.
     limit = (max(values[max(at - 1, 0)], 0.0) + max(values[min(at, len(values) - 1)], 0.1)) / 2
     spread = np.median(np.abs(values - limit))
     return ToxicityModel(model.weights, float(limit), 3 / max(float(spread), 1e-6))
