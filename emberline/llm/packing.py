@@ -29,7 +29,7 @@ PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 SENTENCE_CUT = 1.0
 INNER_CUT = 6.0
 # Possible cuts inside a sentence lie this many tokens apart.
-INNER_STEP = 64
+INNER_STEP = 256
 
 
 def choose_cuts(ends: list[int], prices: list[float], size: int, opened: int) -> list[int]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 # Where white space meets white space, only a space between two visible characters is a safe cut.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 # Pieces that one Python worker keeps; beyond that its cache starts afresh.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 1_500_000
 
 _encoders: dict[tuple[str, bool], PieceEncoder] = {}
 
