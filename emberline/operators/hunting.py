@@ -37,16 +37,21 @@ def day_range(day: dt.date) -> tuple[Column, Column]:
     return start, end
 
 
+def between(launches: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Launches with start <= time < end; prunes partitions where the table has an event date."""
+    found = launches.where((F.col("time") >= start) & (F.col("time") < end))
+    if "event_date" in launches.columns:
+        found = found.where(F.col("event_date").between(F.to_date(start), F.to_date(end)))
+    return found
+
+
 def host_activity(launches: DataFrame, host: str, day: dt.date) -> DataFrame:
     """All launches on one host during one UTC day.
 
     The day is a range on ``time``, which reaches the Parquet scan as a
-    pushed filter (and prunes date partitions of a partitioned table).
+    pushed filter. A table partitioned by event date is read from that date only.
     """
-    start, end = day_range(day)
-    return (launches
-            .where((F.col("host") == host) & (F.col("time") >= start) & (F.col("time") < end))
-            .select(*HUNT_COLUMNS))
+    return between(launches, *day_range(day)).where(F.col("host") == host).select(*HUNT_COLUMNS)
 
 
 def most_frequent(launches: DataFrame, column: str, k: int) -> DataFrame:

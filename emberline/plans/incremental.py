@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import signatures as sig
+from emberline.operators.hunting import between
 from emberline.plans.storage import unique_name
 from emberline.schemas import LAUNCH_COLUMN_NAMES, SIGNAL_COLUMNS
 from emberline.session import ensure_utc, scratch_path
@@ -26,12 +27,12 @@ def utc_instant(text: str) -> Column:
 def recent_slice_of(launches: DataFrame, as_of: str = AS_OF, lookback: str = LOOKBACK) -> DataFrame:
     """Launches with as_of - lookback <= time < as_of (NULL times excluded).
 
-    Both bounds are literals, so the range reaches the Parquet scan (and
-    prunes date partitions of a partitioned launch table).
+    Both bounds are literals, so the range reaches the Parquet scan. A table
+    partitioned by event date is read from the matching dates only.
     """
     end = utc_instant(as_of)
     start = end - F.expr(f"INTERVAL {lookback}")
-    return launches.where((F.col("time") >= start) & (F.col("time") < end))
+    return between(launches, start, end)
 
 
 def recent_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def recent_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _launch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_launches(spark, data_dir).schema
-    return jobs.read_stream(spark, data_dir, "process_launches.parquet", schema)
+    return jobs.read_stream(spark, table_path(data_dir, "process_launches"), schema)
 
 
 def stream_command_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def stream_ingest_sysmon(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     root = scratch_path(spark, "stream-ingest")
     schema = read_table(spark, data_dir, "sysmon_lines").schema
-    lines = jobs.read_stream(spark, data_dir, "sysmon_lines.parquet", schema)
+    lines = jobs.read_stream(spark, table_path(data_dir, "sysmon_lines"), schema)
     query = jobs.start_to_parquet(jobs.ingest_stream(lines), f"{root}/launches",
                                   f"{root}/checkpoint", partition_by=[sink.EVENT_DATE])
     query.awaitTermination()

@@ -105,7 +105,8 @@ def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_tree(i: Inputs) -> PipelineModel:
-    return models.fit_classifier(i.train, i.prep, models.decision_tree())
+    known = i.train.where(F.col("attack_category") != "unknown")
+    return models.fit_classifier(known, i.prep, models.decision_tree())
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def knn_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     model = fit_tree(i)
-    return models.confusion_matrix(models.predict(model, i.test), models.model_labels(model))
+    return models.confusion_matrix(models.predict(model, i.test), feat.CATEGORIES)
 
 
 def classification_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ FIELD_MAP: list[tuple[str, str]] = [
 # Raw fields each layout does not carry.
 LAYOUT_ABSENT: dict[str, set[str]] = {"v1": set(), "v2": {"IMPHASH"}, "v3": {"SHA1", "IMPHASH"}}
 
-TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS z"
+TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS XXX"
+# Offsets of the zone names that collectors write; they hold in summer too.
+ZONE_OFFSETS = {"UTC": "+00:00", "MST": "-07:00", "PST": "-08:00", "EST": "-05:00"}
 PROCESS_CREATE = "1"
 
 RAW_FIELDS = ["_time", "EventCode"] + [raw for raw, _ in FIELD_MAP]
@@ -67,7 +69,10 @@ def parse_event_time(raw: Column) -> Column:
 
     The zone name gives the offset; text that does not fit gives NULL.
     """
-    return F.date_trunc("second", F.try_to_timestamp(raw, F.lit(TIME_PATTERN)))
+    with_offset = F.lit(None).cast("string")
+    for zone, offset in ZONE_OFFSETS.items():
+        with_offset = F.when(raw.endswith(f" {zone}"), F.regexp_replace(raw, f"{zone}$", offset)).otherwise(with_offset)
+    return F.date_trunc("second", F.try_to_timestamp(with_offset, F.lit(TIME_PATTERN)))
 
 
 def _field(layout: Column, raw: str) -> Column:
@@ -83,7 +88,8 @@ def _field(layout: Column, raw: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parsed raw fields per line, with its file, line number and layout."""
     layout = layout_of(F.col("source_file"))
-    parsed = lines.select("source_file", "line_no", layout.alias("layout"),
+    whole = lines.where(F.col("line").rlike(r"\}\s*$"))  # the JSON parser ignores text after an object
+    parsed = whole.select("source_file", "line_no", layout.alias("layout"),
                           F.from_json("line", _combined_schema()).alias("j"))
     lay = F.col("layout")
     return parsed.select("source_file", "line_no", "layout",
@@ -99,7 +105,9 @@ def event_times(lines: DataFrame) -> DataFrame:
 
 def normalize_launches(lines: DataFrame) -> DataFrame:
     """Process-create records of all layouts in the 48-column launch schema."""
-    fields = (parse_lines(lines)
+    # The JSON parser would turn a numeric event code into a string.
+    text_codes = lines.where(~F.col("line").rlike(r'"EventCode"\s*:\s*[^"\s]'))
+    fields = (parse_lines(text_codes)
               .where(F.col("EventCode") == PROCESS_CREATE)
               .select(parse_event_time(F.col("_time")).alias("time"),
                       F.lit("sysmon").alias("source"),

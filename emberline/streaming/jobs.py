@@ -26,13 +26,14 @@ from emberline.sinks import tables as sink
 from emberline.sources import sysmon
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str, schema,
+def read_stream(spark: SparkSession, path: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming scan of the Parquet files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A streaming scan of a Parquet table, be it one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a single file only by a pattern; this one matches the path itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def burst_findings_stream(launches: DataFrame, delay: str = "1 hour",
