@@ -185,9 +185,9 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
               text_col: str) -> DataFrame:
     """``node`` and ``root`` of every set that links with another.
 
-    The smallest set under a key leads it. First each set meets the set that
-    leads most of its keys; that joins most copies of a text at a cost linear
-    in their number. Then sets under one key that are still apart meet each other.
+    The smallest set under a key leads it. First each set meets the leaders
+    of its keys; that joins most copies of a text at a cost linear in their
+    number. Then sets under one key that are still apart meet each other.
     """
     spark = docs.sparkSession
     several = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("n", "set_id")).alias("lead"))
@@ -207,8 +207,7 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
 
     close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     to_lead = (busy.select(F.col("set_id").alias("a"), "n", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("m"))
-               .filter(f"a != b and {close}").groupBy("a", "b").agg(F.count("*").alias("keys"))
-               .groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
+               .filter(f"a != b and {close}").select("a", "b").distinct())
     path = scratch_path(spark, "text-links")
     verified(to_lead).write.parquet(path)
     links = spark.read.parquet(path)
@@ -241,9 +240,10 @@ def stored_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, tex
                 yield [[ids[i] for i in chosen], sets.fingerprints(), lists(sets.grams.view(np.int64), sets.borders)]
 
     path = scratch_path(spark, "candidate-sets")
-    scan_texts(tagged, "at", "text", "set_id long, grams array<long>", collect).write.parquet(path)
     # The bit table lets a few other texts through, among them copies of wanted ones.
-    return spark.read.parquet(path).join(wanted, "at", "left_semi").drop("at")
+    (scan_texts(tagged, "at", "text", "set_id long, grams array<long>", collect)
+     .join(wanted, "at", "left_semi").drop("at").write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
