@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import bursts, detections, first_seen, long_commands, signals
 from emberline.operators import signatures as sig
-from emberline.session import ensure_utc
+from emberline.session import cut_lineage, ensure_utc
 from emberline.sources.tables import launches as read_launches
 
 REVIEW_PERIOD_START = detections.REVIEW_PERIOD_START
@@ -91,11 +91,6 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.rule_overlap(run_detections(spark, data_dir), names)
 
 
-def detection_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detections.detection_run_metrics(_launches(spark, data_dir), mode="production",
-                                            period_start=REVIEW_PERIOD_START)
-
-
 def build_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.build_signals(run_detections(spark, data_dir))
 
@@ -109,14 +104,14 @@ def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = build_signals(spark, data_dir)
+    """Signals of alerted objects; the rules run once, and their signals are stored."""
+    built = cut_lineage(build_signals(spark, data_dir))
     return signals.alert_signals(built, signals.risk_alerts(built))
 
 
 def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals of every alerted object in time order, with the running risk total."""
-    built = build_signals(spark, data_dir)
-    return signals.alert_timeline(signals.alert_signals(built, signals.risk_alerts(built)))
+    return signals.alert_timeline(alert_signals(spark, data_dir))
 
 
 def hosts_needing_attention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,17 @@ def detection_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.health_summary(runs)
 
 
-def detection_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-rule run records, appended to a runs table and returned."""
+def detection_run_metrics(spark: SparkSession, data_dir: str, runs_table: str | None = None) -> DataFrame:
+    """Append one run record per rule to ``runs_table`` and return all of its records.
+
+    The table is created on first use; without a name, a new one is used.
+    """
     ensure_utc(spark)
     records = metrics(read_launches(spark, data_dir), mode="production",
                       period_start=REVIEW_PERIOD_START)
-    name = unique_name("detection_runs")
-    (records.withColumn("recorded_at", F.current_timestamp())
-     .write.mode("append").format("parquet")
-     .option("path", scratch_path(spark, "runs")).saveAsTable(name))
+    name = runs_table or unique_name("detection_runs")
+    writer = records.withColumn("recorded_at", F.current_timestamp()).write.mode("append").format("parquet")
+    if not sink.table_exists(spark, name):
+        writer = writer.option("path", scratch_path(spark, "runs"))
+    writer.saveAsTable(name)
     return spark.table(name).select(*records.columns)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import hunting, lineage
-from emberline.operators import signals as sig_ops
 from emberline.operators.first_seen import FIRST_SEEN_RULES
 from emberline.operators.signatures import ROW_SIGNATURES
 from emberline.plans import detection
@@ -77,15 +76,14 @@ def _index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.lookup_process(lineage.process_index(_launches(spark, data_dir)),
-                                  _investigation_seeds(spark, data_dir))
+    seeds = _investigation_seeds(spark, data_dir)
+    return lineage.lookup_process(lineage.seed_index(_launches(spark, data_dir), seeds), seeds)
 
 
 def host_users(spark: SparkSession, data_dir: str) -> DataFrame:
     launches = _launches(spark, data_dir)
-    seed_rows = lineage.known_seeds(lineage.process_index(launches),
-                                    _investigation_seeds(spark, data_dir))
-    return hunting.host_users(launches, seed_rows)
+    seeds = _investigation_seeds(spark, data_dir)
+    return hunting.host_users(launches, lineage.known_seeds(lineage.seed_index(launches, seeds), seeds))
 
 
 def _family(spark: SparkSession, data_dir: str) -> lineage.Family:
@@ -146,8 +144,7 @@ PROCESS_RULE_NAMES = [r.name for r in ROW_SIGNATURES] + [r.name for r in FIRST_S
 def alert_process_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process families of the launches behind every alert, in one job."""
     launches = _launches(spark, data_dir)
-    built = sig_ops.build_signals(detection.run_detections(spark, data_dir))
-    alerted = sig_ops.alert_signals(built, sig_ops.risk_alerts(built))
+    alerted = detection.alert_signals(spark, data_dir)
     seeds = (alerted.where(F.col("detection_name").isin(PROCESS_RULE_NAMES))
              .select(F.col("evidence_key").alias("seed_guid")))
     return lineage.process_family(cut_lineage(lineage.process_index(launches)), seeds)

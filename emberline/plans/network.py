@@ -167,12 +167,16 @@ def classification_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.classification_error(models.predict(fit_tree(i), i.test))
 
 
-def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test rows with a tree loaded back from its saved path."""
-    i = _inputs(spark, data_dir)
-    path = scratch_path(spark, "decision-tree")
-    fit_tree(i).write().save(path)
-    return PipelineModel.load(path).transform(i.test).select("conn_id", "prediction")
+def score_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the test rows with the model saved at ``model_path``.
+
+    Without a path, a tree is trained on the train rows and saved first.
+    """
+    if model_path is None:
+        model_path = scratch_path(spark, "decision-tree")
+        fit_tree(_inputs(spark, data_dir)).write().save(model_path)
+    test = read_table(spark, data_dir, "connections").where(F.col("split") == "test")
+    return PipelineModel.load(model_path).transform(test).select("conn_id", "prediction")
 
 
 def _z_points(i: Inputs) -> tuple[DataFrame, list[str]]:

@@ -97,7 +97,8 @@ def upsert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerted(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = _built_signals(spark, data_dir)
+    """Signals of alerted objects; the rules run once, and their signals are stored."""
+    built = cut_lineage(_built_signals(spark, data_dir))
     return sig_ops.alert_signals(built, sig_ops.risk_alerts(built))
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from emberline.operators import health
+from emberline.plans.health import detection_run_metrics
 
 RUN_SCHEMA = ("run_id string, experiment string, status string, start_time timestamp, "
               "end_time timestamp, tags map<string,string>, metrics map<string,double>")
@@ -34,3 +35,11 @@ def test_summary_counts_states_and_guards_the_ratio(spark):
     assert a["mean_duration_seconds"] == 60.0 and a["max_duration_seconds"] == 90
     assert a["incoming_events"] == 10.0 and a["alerts"] == 2.0 and a["alerts_per_event"] == 0.2
     assert b["mode"] is None and b["alerts_per_event"] is None and b["runs"] == 1
+
+
+def test_runs_table_keeps_every_run(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    name = "runs_" + dt.datetime.now().strftime("%H%M%S%f")
+    first = detection_run_metrics(spark, folder, name).count()
+    assert first == 8
+    assert detection_run_metrics(spark, folder, name).count() == 2 * first

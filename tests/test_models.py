@@ -141,3 +141,12 @@ def test_confusion_matrix_and_error_agree(spark, data_root):
     truths = {r["attack_category"] for r in cells}
     predicted = {r["prediction"] for r in cells}
     assert len(cells) == len(truths) * len(predicted)
+
+
+def test_a_batch_is_scored_by_the_saved_model(spark, data_root, tmp_path):
+    folder, path = str(data_root / "sf0.001"), str(tmp_path / "tree")
+    tree = network.fit_tree(network._inputs(spark, folder))
+    tree.write().save(path)
+    found = {r.conn_id: r.prediction for r in network.score_batch(spark, folder, path).collect()}
+    test = network._inputs(spark, folder).test
+    assert found == {r.conn_id: r.prediction for r in tree.transform(test).select("conn_id", "prediction").collect()}
