@@ -195,15 +195,22 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     path = scratch_path(spark, "text-candidates")
     busy.write.parquet(path)
     busy = spark.read.parquet(path)
-    wanted = (busy.select("set_id").distinct().join(distinct, "set_id").select(F.xxhash64("first").alias("at")))
-    grams = stored_sets(docs, wanted, words, id_col, text_col)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` whose sets are similar enough."""
-        both = (pairs.join(grams.select(F.col("set_id").alias("a"), F.col("grams").alias("x")), "a")
-                .join(grams.select(F.col("set_id").alias("b"), F.col("grams").alias("y")), "b"))
-        common = F.size(F.array_intersect("x", "y"))
-        return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+        for side in "ab":
+            pairs = pairs.join(distinct.select(F.col("set_id").alias(side), F.xxhash64("first").alias(f"at_{side}")), side)
+        # Once stored, the pairs' size is known: as long as they are small, they go to the sets, not the sets to them.
+        path = scratch_path(spark, "text-pairs")
+        pairs.write.parquet(path)
+        pairs = spark.read.parquet(path)
+        x, y = (sets_of(docs, pairs.select(F.col(f"at_{side}").alias("at")).distinct(), words, id_col, text_col)
+                .select(F.col("set_id").alias(side), F.col("at").alias(f"at_{side}"), F.col("grams").alias(f"grams_{side}"))
+                for side in "ab")
+        y = y.join(pairs.select("b", "at_b").distinct(), ["b", "at_b"], "left_semi")
+        both = pairs.join(x, ["a", "at_a"]).join(y, ["b", "at_b"])
+        common = F.size(F.array_intersect("grams_a", "grams_b"))
+        return both.filter(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b")
 
     close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     to_lead = (busy.select(F.col("set_id").alias("a"), "n", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("m"))
@@ -226,10 +233,14 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     return connected_components(links.union(more)) if more.take(1) else roots
 
 
-def stored_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``set_id`` and ``grams`` of the texts whose hashed id is among ``wanted``, stored once."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(bit_table(wanted, "at"))
+def sets_of(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+    """``at`` (the hashed id), ``set_id`` and ``grams`` of the texts whose ``at`` is among ``wanted``.
+
+    A bit table chooses them while scanning, so that no set is stored. It
+    lets a few other texts through, among them copies of wanted ones; join on
+    ``at`` and ``set_id`` to leave those out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "at"))
     tagged = docs.select(F.xxhash64(id_col).alias("at"), F.col(text_col).alias("text"))
 
     def collect(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
@@ -239,11 +250,7 @@ def stored_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, tex
                 sets = GramSets([texts[i] for i in chosen], words)
                 yield [[ids[i] for i in chosen], sets.fingerprints(), lists(sets.grams.view(np.int64), sets.borders)]
 
-    path = scratch_path(spark, "candidate-sets")
-    # The bit table lets a few other texts through, among them copies of wanted ones.
-    (scan_texts(tagged, "at", "text", "set_id long, grams array<long>", collect)
-     .join(wanted, "at", "left_semi").drop("at").write.parquet(path))
-    return spark.read.parquet(path)
+    return scan_texts(tagged, "at", "text", "set_id long, grams array<long>", collect)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
