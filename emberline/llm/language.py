@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.samples import fold, sample_rows
+from emberline.llm.samples import fold, sample_each
 from emberline.llm.scans import scan_texts
 from emberline.sources.tables import read_table
 
@@ -113,25 +113,29 @@ class LanguageModel:
 
 
 def log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    """Per key, its smoothed log frequency in each language, less the mean over languages."""
+    """Per key, its smoothed log frequency in each language, less the mean over languages.
+
+    A key never seen counts the same in all languages. If it counted by a
+    language's own total, one learned from few texts would win every rare word.
+    """
     totals = np.array([sum(counts[x].values()) + 1 for x in languages], float)
     found = {}
     for key in set().union(*(counts[x] for x in languages)):
-        logs = np.log((np.array([counts[x][key] for x in languages]) + 0.1) / totals)
+        logs = np.log(np.array([counts[x][key] for x in languages]) / totals + 0.1 / totals.max())
         found[key] = logs - logs.mean()
     return found
 
 
 def fit_languages(labelled: DataFrame, most_docs: int = 6000, most_words: int = 20_000,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from at most ``most_docs`` labelled texts, keeping ``most_words`` words per language.
+    """Learn from at most ``most_docs`` labelled texts and ``most_words`` words of each language.
 
     Words are counted by Spark; only the kept words reach the driver. Rows
     with a null text or language teach nothing, and without rows the model
     calls every text UNKNOWN.
     """
-    rows = sample_rows(labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-                       .select(id_col, text_col, lang_col), id_col, most_docs)
+    rows = sample_each(labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+                       .select(id_col, text_col, lang_col), lang_col, most_docs)
     words = rows.select(F.col(lang_col).alias("lang"),
                         F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word"))
     ranked = (words.filter("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))

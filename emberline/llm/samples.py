@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,23 @@ def sample_rows(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.col(id_col)), F.col(id_col)).limit(most)
 
 
+def sample_each(rows: DataFrame, class_col: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each class, in an order that only depends on the rows.
+
+    Counting a class's rows by ranges of their hash shows in which range its
+    sample ends, so only the rows up to there are sorted, however large the
+    class is.
+    """
+    columns = rows.columns
+    hashed = rows.withColumn("__order", F.xxhash64(*columns)).withColumn("__range", F.shiftright("__order", 48))
+    earlier = F.sum("n").over(Window.partitionBy(class_col).orderBy("__range")) - F.col("n")
+    ends = (hashed.groupBy(class_col, "__range").agg(F.count("*").alias("n")).withColumn("earlier", earlier)
+            .filter(F.col("earlier") < most).groupBy(class_col).agg(F.max("__range").alias("__end")))
+    place = F.row_number().over(Window.partitionBy(class_col).orderBy("__order"))
+    return (hashed.join(F.broadcast(ends), class_col).filter("__range <= __end").withColumn("__place", place)
+            .filter(F.col("__place") <= most).select(columns))
+
+
 def without_copies(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Keep one text (of the smallest id) for each smallest hash of three neighbouring words.
 

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.llm.language import UNKNOWN, fit_languages, identify_language
+from emberline.llm.language import UNKNOWN, fit_languages, identify_language, log_frequencies
 from emberline.llm.nearest import top_products, whole_vectors
 from emberline.llm.quality import fit_quality, score_quality
 from emberline.llm.quality_rules import COUNTS, fit_rules, judge_texts
+from emberline.llm.samples import sample_each
 from emberline.llm.similar_texts import similar_groups
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -135,3 +136,28 @@ def test_unseen_words_fall_back_to_letter_groups(spark):
                                   "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in identify_language(asked, model).collect()}
     assert found == {1: "en", 2: "de", 3: UNKNOWN, 4: UNKNOWN, 5: UNKNOWN}
+
+
+def test_rare_languages_are_learned_beside_a_common_one(spark):
+    # Made-up texts: one language has 2,000 of them, the other two.
+    draw = random.Random(5)
+    common = [prose(draw, 30) for _ in range(2000)]
+    rows = [(i, text, "aa") for i, text in enumerate(common)]
+    rows += [(5000 + i, "der schnee und die schule schon", "bb") for i in range(2)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(labelled, most_docs=50)
+    assert model.languages == ["aa", "bb"]
+    assert model.predict("die schule und der schnee")[0] == "bb"
+    assert all(model.predict(text)[0] == "aa" for text in common)
+
+
+def test_samples_hold_up_to_the_bound_of_each_class(spark):
+    rows = spark.range(5000).selectExpr("if(id < 4990, 'many', 'few') as kind", "if(id % 2 = 0, id, null) as id")
+    found = {r.kind: r["count"] for r in sample_each(rows, "kind", 40).groupBy("kind").count().collect()}
+    assert found == {"many": 40, "few": 10}
+
+
+def test_unseen_words_count_the_same_in_all_languages():
+    # One language is known by few words; a rare word of the other must not pass for its own.
+    found = log_frequencies({"aa": Counter(often=100_000, rare=2), "bb": Counter(schnee=2)}, ["aa", "bb"])
+    assert found["rare"][0] > found["rare"][1]
