@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.language import UNKNOWN, fit_languages, identify_language
+from emberline.llm.language import fit_languages, language_score
 from emberline.llm.packing import pack_documents
 from emberline.llm.quality_rules import fit_rules, judge_texts
 from emberline.llm.similar_texts import similar_groups
@@ -24,17 +24,24 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    found = identify_language(docs, fit_languages(docs))
-    known = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Drop documents without a recognisable language; without labelled ones, only those without letters."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return docs.filter(language_score(spark, model) >= LEAST_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near copies."""
-    groups = similar_groups(docs)
-    first = groups.filter(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document of the smallest id in each group of near copies.
+
+    Ids may be missing or shared by different texts, so documents are told
+    apart by id and text; those without an id come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("__key", key)
+    groups = similar_groups(keyed, id_col="__key")
+    first = groups.filter(F.col("component_id") == F.col("__key")).select("__key")
+    return keyed.join(first.distinct(), "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.samples import fold, sample_each
@@ -171,6 +172,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     return scan_texts(docs, id_col, text_col, "lang_pred string, score double", predict)
 
 
+def language_score(spark: SparkSession, model: LanguageModel, text_col: str = "text") -> Column:
+    """The probability of a text's likeliest language, as a column; 0 for null texts and those without letters."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.predict(text.as_py())[1] for text in texts], pa.float64())
+
+    return F.arrow_udf(score, "double")(F.col(text_col))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that never saw the held-out third.
 
