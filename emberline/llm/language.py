@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.samples import fold, sample_each
 from emberline.llm.scans import scan_texts
+from emberline.llm.shared import Shared
 from emberline.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -163,7 +164,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     Texts that are null or hold no letter get UNKNOWN and 0. Equal texts get
     equal results; ties go to the language first in the alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def predict(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for ids, texts in found:
@@ -174,7 +175,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 def language_score(spark: SparkSession, model: LanguageModel, text_col: str = "text") -> Column:
     """The probability of a text's likeliest language, as a column; 0 for null texts and those without letters."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = Shared(spark, model)
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.predict(text.as_py())[1] for text in texts], pa.float64())

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.samples import sample_rows
+from emberline.llm.shared import Shared
 from emberline.session import scratch_path
 from emberline.sources.tables import read_table
 
@@ -80,7 +81,7 @@ def build_index(vectors: DataFrame) -> tuple[DataFrame, Pivots]:
     count, longest = vectors.agg(F.count("*"), F.max(squares)).first()
     chosen = [r.v for r in sample_rows(vectors, "vec_id", PIVOTS).collect()]
     pivots = Pivots(np.array(chosen, float), float(longest or 0), pd.DataFrame())
-    shared = spark.sparkContext.broadcast(pivots)
+    shared = Shared(spark, pivots)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,7 +138,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     index, pivots = build_index(vectors)
     queries = vectors.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
     parts = -(-queries.count() // QUERIES_AT_ONCE) or 1
-    shared = spark.sparkContext.broadcast(pivots)
+    shared = Shared(spark, pivots)
     index = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def route(first: bool):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.samples import fold, labelled_texts, without_copies
 from emberline.llm.scans import hash_words, lists, scan_texts
+from emberline.llm.shared import Shared
 from emberline.sources.tables import read_table
 
 WORD_SLOTS = 1 << 13
@@ -172,7 +173,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7,
 
     Null and empty texts are scored by their structure alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for ids, texts in found:

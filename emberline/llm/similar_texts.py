@@ -15,6 +15,7 @@ in a bit table of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,14 @@ class GramSets:
         return (sums[self.borders[1:]] - sums[self.borders[:-1]]).view(np.int64)
 
 
-class BitTable:
-    """A set of 64-bit numbers that may answer yes for others too, of bounded size."""
+class BitTable(NamedTuple):
+    """A set of 64-bit numbers that may answer yes for others too, of bounded size.
 
-    def __init__(self, bits: int, words: np.ndarray):
-        self.bits, self.words = bits, words
+    Broadcast it as a plain tuple, which executors can read without this module.
+    """
+
+    bits: int
+    words: np.ndarray
 
     def holds(self, numbers: np.ndarray) -> np.ndarray:
         at = numbers.astype(np.uint64) & np.uint64(self.bits - 1)
@@ -163,12 +167,12 @@ def index_texts(docs: DataFrame, words: int, percent: int, id_col: str,
      .groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").write.parquet(path))
     counted = spark.read.parquet(path)
     tables = spark.sparkContext.broadcast(
-        (bit_table(counted, "gram"), bit_table(counted.filter(F.col("times") > FREQUENT), "gram")))
+        (tuple(bit_table(counted, "gram")), tuple(bit_table(counted.filter(F.col("times") > FREQUENT), "gram"))))
 
     def index(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for ids, texts in found:
             sets = GramSets(texts, words)
-            keys, owner = index_keys(sets, *tables.value, percent)
+            keys, owner = index_keys(sets, *(BitTable(*table) for table in tables.value), percent)
             names = sets.fingerprints()
             yield [ids, np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64), names, sets.sizes]
             yield [[None] * len(keys), np.ones(len(keys), np.int32), keys, names[owner], sets.sizes[owner]]
@@ -240,12 +244,12 @@ def sets_of(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_co
     lets a few other texts through, among them copies of wanted ones; join on
     ``at`` and ``set_id`` to leave those out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "at"))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(bit_table(wanted, "at")))
     tagged = docs.select(F.xxhash64(id_col).alias("at"), F.col(text_col).alias("text"))
 
     def collect(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for ids, texts in found:
-            chosen = np.flatnonzero(shared.value.holds(np.array(ids, np.int64)))
+            chosen = np.flatnonzero(BitTable(*shared.value).holds(np.array(ids, np.int64)))
             if len(chosen):
                 sets = GramSets([texts[i] for i in chosen], words)
                 yield [[ids[i] for i in chosen], sets.fingerprints(), lists(sets.grams.view(np.int64), sets.borders)]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.samples import fold, labelled_texts, without_copies
 from emberline.llm.scans import scan_texts
+from emberline.llm.shared import Shared
 from emberline.sources.tables import read_table
 
 # Subsequences of four letters that span at most six; each skipped letter counts DECAY.
@@ -247,7 +248,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most
 
 
 def text_margins(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for ids, texts in found:
