@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import importlib.util
-
-import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import broadcast_if_small
 from emberline.schemas import HUNT_COLUMNS
 
-# Watch lists above this many distinct indicators are matched in several
-# broadcast rounds, each holding at most this many indicators.
-MAX_BROADCAST_INDICATORS = 20_000
+# Characters by which indicators are looked up; each takes the longest run that it fills.
+RUN_SIZES = (8, 4, 2, 1)
 
 
 def powershell_launcher_predicate() -> Column:
@@ -95,83 +92,68 @@ def rare_activity(launches: DataFrame, host: str | None = None, day: dt.date | N
     return rare.orderBy("time", "process_guid") if oldest_first else rare
 
 
+def trimmed(column: str) -> Column:
+    """Text without the white space around it."""
+    return F.regexp_replace(F.col(column), r"^\s+|\s+$", "")
+
+
 def clean_indicators(watchlist: DataFrame) -> DataFrame:
     """Distinct indicators with surrounding white space trimmed, empty ones dropped."""
-    trimmed = F.regexp_replace(F.col("indicator"), r"^\s+|\s+$", "")
-    return (watchlist.select(trimmed.alias("indicator"))
-            .where(F.col("indicator").isNotNull() & (F.col("indicator") != ""))
-            .distinct())
+    return watchlist.select(trimmed("indicator").alias("indicator")).where("indicator != ''").distinct()
 
 
-def _indicator_finder(indicators: list[str]):
-    """A pandas UDF giving, per command, the distinct indicators it contains.
+def commands_with_indicators(launches: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each distinct command with every indicator that it contains literally.
 
-    One Aho-Corasick automaton over all indicators scans each command once,
-    so the cost per command does not grow with the watch list. The
-    automaton is built on first use in each task and reused for its batches.
+    An indicator can only be where its first characters are, so commands are
+    cut into all their runs of as many characters and joined with these on
+    equality; ``contains`` confirms the few pairs left. That takes one join,
+    however long the watch list is. Short indicators have shorter runs of
+    their own, so they don't make those of the others less telling.
     """
-    words = tuple(indicators)
-    built: list = []
-
-    def automaton():
-        if not built:
-            import ahocorasick
-            a = ahocorasick.Automaton()
-            for w in words:
-                a.add_word(w, w)
-            a.make_automaton()
-            built.append(a)
-        return built[0]
-
-    @F.pandas_udf("array<string>")
-    def found(cmds: pd.Series) -> pd.Series:
-        a = automaton()
-        return pd.Series([sorted({w for _, w in a.iter(c)}) if isinstance(c, str) else []
-                          for c in cmds])
+    run = F.coalesce(*[F.when(F.length("indicator") >= size, size) for size in RUN_SIZES])
+    heads = indicators.withColumn("run", F.substring("indicator", F.lit(1), run))
+    sizes = sorted(r[0] for r in indicators.select(run).distinct().collect())  # at most one of each RUN_SIZES
+    # A match of no width at every place gives all runs in one pass.
+    runs = F.array_distinct(F.concat(F.array().cast("array<string>"), *[
+        F.regexp_extract_all("process_cmd", F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)) for size in sizes]))
+    commands = launches.where("process_cmd is not null").select("process_cmd").distinct()
+    return (commands.select("process_cmd", F.explode(runs).alias("run")).join(broadcast_if_small(heads), "run")
+            .where(F.col("process_cmd").contains(F.col("indicator"))).select("process_cmd", "indicator"))
+
+
+def search_indicators(launches: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Pairs of a launch and an indicator found literally in its command.
 
-    return found
+    Case matters, and '_' and '%' are plain characters.
+    """
+    found = commands_with_indicators(launches, clean_indicators(watchlist))
+    return launches.join(found, "process_cmd").select("indicator", "time", "host", "process_guid", "process_cmd")
 
 
-def search_indicators(launches: DataFrame, watchlist: DataFrame,
-                      max_broadcast: int = MAX_BROADCAST_INDICATORS) -> DataFrame:
-    """Pairs of a launch and an indicator found literally in its command.
+def watchlist_sweep(launches: DataFrame, watchlist: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Where each indicator was met: per host the first and last time, processes and users.
 
-    Matching is a case-sensitive substring test, so '_' and '%' are plain
-    characters. The indicator list is counted first and handled in rounds
-    of at most ``max_broadcast`` indicators, so what is shipped to the
-    executors never grows with the watch list. Each round scans the
-    commands once with an Aho-Corasick automaton; without that module, each
-    round is a broadcast join on ``contains``.
+    File hashes (kind 'md5') are compared with the image's, in any case, and
+    shown in upper case; all others are searched in commands. ``alerted``
+    tells whether the host already has an alert, so that the others stand out.
     """
-    indicators = clean_indicators(watchlist)
-    n = indicators.count()
-    rows = launches.where(F.col("process_cmd").isNotNull()).select(
-        "time", "host", "process_guid", "process_cmd")
-    rounds = max(1, -(-n // max_broadcast))
-    bucket = F.pmod(F.xxhash64("indicator"), F.lit(rounds))
-    parts = [indicators.where(bucket == i) for i in range(rounds)] if rounds > 1 else [indicators]
-    have_automaton = importlib.util.find_spec("ahocorasick") is not None
-
-    def match(part: DataFrame) -> DataFrame:
-        if not have_automaton:
-            return (rows.join(F.broadcast(part),
-                              F.col("process_cmd").contains(F.col("indicator")))
-                    .select("indicator", "time", "host", "process_guid", "process_cmd"))
-        # at most max_broadcast indicators, as counted above
-        words = sorted(r["indicator"] for r in part.collect())
-        if not words:
-            return rows.where(F.lit(False)).select(
-                F.lit(None).cast("string").alias("indicator"),
-                "time", "host", "process_guid", "process_cmd")
-        hits = rows.withColumn("found", _indicator_finder(words)(F.col("process_cmd")))
-        return (hits.where(F.size("found") > 0)
-                .select(F.explode("found").alias("indicator"),
-                        "time", "host", "process_guid", "process_cmd"))
-
-    out = match(parts[0])
-    for p in parts[1:]:
-        out = out.unionByName(match(p))
-    return out
+    listed = watchlist.select(trimmed("indicator").alias("indicator"), "kind").where("indicator != ''")
+    hashes = listed.where("kind = 'md5'").select(F.upper("indicator").alias("indicator"), "kind").distinct()
+    texts = listed.where("kind is null or kind != 'md5'").distinct()
+    shown = ["indicator", "kind", "host", "time", "process_guid", "process_user"]
+    by_hash = launches.join(broadcast_if_small(hashes), F.upper("process_md5") == F.col("indicator")).select(shown)
+    in_command = commands_with_indicators(launches, texts.select("indicator").distinct())
+    kinds = in_command.join(texts, "indicator")
+    by_text = launches.join(kinds, "process_cmd").select(shown)
+    hits = by_hash.unionByName(by_text).groupBy("indicator", "kind", "host").agg(
+        F.min("time").alias("first_seen"), F.max("time").alias("last_seen"),
+        F.count_distinct("process_guid").alias("processes"),
+        F.array_sort(F.collect_set("process_user")).alias("users"))
+    alerted = alerts.select(F.col("object").alias("host"), F.lit(True).alias("alerted")).distinct()
+    return hits.join(alerted, "host", "left").select(
+        "indicator", "kind", "host", "first_seen", "last_seen", "processes", "users",
+        F.coalesce("alerted", F.lit(False)).alias("alerted"))
 
 
 def host_users(launches: DataFrame, seed_rows: DataFrame) -> DataFrame:

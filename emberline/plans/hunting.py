@@ -54,6 +54,12 @@ def search_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "ioc_watchlist"))
 
 
+def watchlist_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts where watch-list indicators were met, and whether they already have an alert."""
+    return hunting.watchlist_sweep(_launches(spark, data_dir), read_table(spark, data_dir, "ioc_watchlist"),
+                                   detection.risk_alerts(spark, data_dir))
+
+
 def launcher_rare_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare activity on every host and UTC day where a launcher was found."""
     launches = _launches(spark, data_dir)
@@ -71,8 +77,8 @@ def _investigation_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The process index, materialized once per job in the checkpoint folder."""
-    return cut_lineage(lineage.process_index(_launches(spark, data_dir)))
+    """The process index of all investigated processes and their relatives."""
+    return lineage.family_index(_launches(spark, data_dir), _investigation_seeds(spark, data_dir))
 
 
 def lookup_process(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,16 +131,16 @@ def process_family_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.all_descendants(_index(spark, data_dir),
+    return lineage.all_descendants(_launches(spark, data_dir),
                                    _investigation_seeds(spark, data_dir))
 
 
 def hunt_to_process_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every launcher found by the hunt becomes a seed of one family job."""
     launches = _launches(spark, data_dir)
-    seeds = hunting.hunt_powershell_launchers(launches).select(
-        F.col("process_guid").alias("seed_guid"))
-    return lineage.process_family(cut_lineage(lineage.process_index(launches)), seeds)
+    seeds = cut_lineage(hunting.hunt_powershell_launchers(launches).select(
+        F.col("process_guid").alias("seed_guid")).distinct())
+    return lineage.process_family(lineage.family_index(launches, seeds), seeds)
 
 
 # Rules whose evidence key is a launch's process guid.
@@ -145,6 +151,27 @@ def alert_process_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process families of the launches behind every alert, in one job."""
     launches = _launches(spark, data_dir)
     alerted = detection.alert_signals(spark, data_dir)
-    seeds = (alerted.where(F.col("detection_name").isin(PROCESS_RULE_NAMES))
-             .select(F.col("evidence_key").alias("seed_guid")))
-    return lineage.process_family(cut_lineage(lineage.process_index(launches)), seeds)
+    seeds = cut_lineage(alerted.where(F.col("detection_name").isin(PROCESS_RULE_NAMES))
+                        .select(F.col("evidence_key").alias("seed_guid")).distinct())
+    return lineage.process_family(lineage.family_index(launches, seeds), seeds)
+
+
+def investigation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every case with its target's host, its number of relatives per relation and the alerts on that host.
+
+    An alert touches a host if it is about the host or one of its signals comes from there.
+    """
+    launches, seeds = _launches(spark, data_dir), _investigation_seeds(spark, data_dir)
+    counts = lineage.relation_counts(lineage.family_index(launches, seeds), seeds)
+    alerted = detection.alert_signals(spark, data_dir)
+    hosts = F.array("object", F.get_json_object("json_detail", "$.host"))
+    touching = (alerted.select(F.explode(hosts).alias("host"), "alert_id", "total_risk").where("host is not null")
+                .groupBy("host").agg(F.array_sort(F.collect_set("alert_id")).alias("alert_ids"),
+                                     F.max("total_risk").alias("highest_risk")))
+    relations = ["children", "grandchildren", "parents", "grandparents", "great_grandparents", "siblings",
+                 "cousins", "second_cousins"]
+    cases = read_table(spark, data_dir, "investigations").select("case_id", "target_guid", "opened", "reason")
+    return (cases.join(counts.withColumnRenamed("seed_guid", "target_guid"), "target_guid", "left")
+            .join(touching, "host", "left").fillna(0, relations).select(
+                "case_id", "target_guid", "opened", "reason", "host", *relations,
+                F.coalesce("alert_ids", F.array().cast("array<string>")).alias("alert_ids"), "highest_risk"))

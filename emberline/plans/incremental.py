@@ -73,12 +73,11 @@ def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_sysmon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collector lines ingested as a stream into a date-partitioned launch folder."""
+    """Collector lines ingested as a stream into a launch table partitioned by event date."""
     ensure_utc(spark)
-    root = scratch_path(spark, "stream-ingest")
+    root, table = scratch_path(spark, "stream-ingest"), unique_name("launches")
+    sink.create_launch_table(spark, table, f"{root}/launches", by_load=True)
     schema = read_table(spark, data_dir, "sysmon_lines").schema
     lines = jobs.read_stream(spark, table_path(data_dir, "sysmon_lines"), schema)
-    query = jobs.start_to_parquet(jobs.ingest_stream(lines), f"{root}/launches",
-                                  f"{root}/checkpoint", partition_by=[sink.EVENT_DATE])
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/launches").select(*LAUNCH_COLUMN_NAMES)
+    jobs.start_ingest(lines, table, f"{root}/checkpoint").awaitTermination()
+    return sink.read_launch_table(spark, table)

@@ -39,6 +39,21 @@ def append_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read_launch_table(spark, table)
 
 
+def collector_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of the collector batch, per file, and set the unreadable ones aside.
+
+    Outcomes are stored by kind first, so that each line is parsed once. The
+    rejected lines make a quarantine table of this run.
+    """
+    path = scratch_path(spark, "batch-outcomes")
+    outcomes = sysmon.batch_outcomes(_lines(spark, data_dir))
+    outcomes.write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(outcomes.schema).parquet(path)
+    sink.save_table(stored.where("outcome = 'rejected'").select("source_file", "line_no", "line"),
+                    unique_name("quarantine"), scratch_path(spark, "quarantine"))
+    return sysmon.batch_audit(stored)
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return sysmon.event_times(_lines(spark, data_dir))
 

@@ -46,7 +46,14 @@ def detection_job(spark: SparkSession, launches: DataFrame, signal_table: str,
     objects replaces the previous one. Rerunning on the same input changes no
     table. Returns the alert table.
     """
-    signals = sig_ops.build_signals(run_detections(launches, period_start))
+    return store_findings(spark, run_detections(launches, period_start), signal_table, alert_table,
+                          vertex_table, edge_table, root)
+
+
+def store_findings(spark: SparkSession, findings: DataFrame, signal_table: str, alert_table: str,
+                   vertex_table: str, edge_table: str, root: str) -> DataFrame:
+    """The part of :func:`detection_job` that follows the rules: signals, alerts and graph."""
+    signals = sig_ops.build_signals(findings)
     sink.upsert_table(spark, signal_table, signals, ["signal_id"], f"{root}/signals")
     stored = spark.table(signal_table).select(*SIGNAL_COLUMNS)
     alerts = sig_ops.risk_alerts(stored)

@@ -7,12 +7,13 @@ checkpoint, so a stopped query resumes where it left off:
   once the watermark closes a window; events for closed windows are dropped;
 * signals are built per micro-batch and upserted by signal id, which is
   idempotent, so a micro-batch replayed after a failure changes nothing;
-* ingested launches go through the Parquet file sink, whose commit log
-  makes every micro-batch land exactly once.
+* ingested launches are written as one load per micro-batch; a micro-batch
+  replayed after a failure replaces its load, so every line lands exactly once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,18 @@ def start_signal_upserts(spark: SparkSession, launches: DataFrame, table: str, r
     return writer.start()
 
 
-def ingest_stream(lines: DataFrame) -> DataFrame:
-    """Process-create records of a stream of collector lines, with their event date."""
-    return sysmon.normalize_launches(lines).withColumn(sink.EVENT_DATE, F.to_date("time"))
+def start_ingest(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Write the launches among a stream's collector lines to ``table``, one load per micro-batch.
+
+    ``table`` is a launch table partitioned by load. The checkpoint remembers
+    which files were read and which lines each micro-batch held, so a stopped
+    query goes on without losing or repeating any. Each checkpoint names its own
+    loads; several may fill one table.
+    """
+    source = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        sink.write_load(sysmon.normalize_launches(batch), table, f"{source}-{batch_id:08d}")
+
+    return (lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -1,6 +1,8 @@
 """Detection rules on hand-made launches (all rows are made up for the tests)."""
 
 import json
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -161,8 +163,19 @@ def test_indicator_search_is_literal(spark):
     found = hunting.search_indicators(df, watch).collect()
     assert sorted((r["indicator"], r["process_cmd"]) for r in found) == [
         ("50%", "50% off"), ("inv_1.doc", "open inv_1.doc")]
-    split = hunting.search_indicators(df, watch, max_broadcast=1).collect()
-    assert sorted(r["process_cmd"] for r in split) == sorted(r["process_cmd"] for r in found)
+    assert hunting.search_indicators(df, watch.where("false")).count() == 0
+
+
+def test_indicator_search_equals_brute_force(spark):
+    # Made-up commands over few letters, so that runs of every size repeat and overlap.
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abé.😀\n", k=draw.randint(1, 14))) for _ in range(60)]
+    commands = ["".join(draw.choices([*words, *"ab "], k=draw.randint(0, 6))) for _ in range(300)] + ["a" * 9000]
+    df = launches(spark, [{"process_cmd": c} for c in commands])
+    found = hunting.search_indicators(df, spark.createDataFrame([(w,) for w in words], "indicator string"))
+    wanted = {w.strip() for w in words} - {""}
+    assert Counter((r["process_cmd"], r["indicator"]) for r in found.collect()) == Counter(
+        (c, w) for c in commands for w in wanted if w in c)
 
 
 def test_rule_overlap_counts_launches_per_rule_pair(spark):

@@ -56,6 +56,28 @@ def test_three_layouts_normalize_to_the_launch_schema(spark):
     assert b1 == b2
 
 
+def test_only_whole_objects_with_a_text_code_give_launches(spark):
+    # Made-up lines: the second of each pair says what becomes of it.
+    good = '{"EventCode":"1","ProcessGuid":"{A}"}'
+    rows = [(good, "launch"), (f" {good} ", "launch"), ('{"a":{"EventCode":1},"EventCode":"1"}', "launch"),
+            ('{"EventCode":"1","EventCode":"1"}', "launch"), ('{"EventCode":1}', "other_event"),
+            ('{"EventCode":"3"}', "other_event"), ("{}", "other_event"), ('{"EventCode":null}', "other_event"),
+            ("", "rejected"), ("  ", "rejected"), (good[:-1], "rejected"), (good + good, "rejected"),
+            (f"{good},{good}", "rejected"), (f"{good} x", "rejected"), (f"{good}]", "rejected"),
+            (f"{good}],[{good}", "rejected"), (f"[{good}]", "rejected"), ("1", "rejected"), ("null", "rejected"),
+            ('"text"', "rejected"), ("{'EventCode':'1'}", "rejected"), (good + "}", "rejected")]
+    df = lines(spark, [("raw/layout-v2/a.json", i, line) for i, (line, _) in enumerate(rows)])
+    found = {r["line_no"]: r for r in sysmon.batch_outcomes(df).collect()}
+    assert [(line, found[i]["outcome"]) for i, (line, _) in enumerate(rows)] == rows
+    assert all(r["line"] == (rows[i][0] if r["outcome"] == "rejected" else None) for i, r in found.items())
+    assert sysmon.normalize_launches(df).count() == 4
+    nested = lines(spark, [("raw/layout-v1/a.json", 1, '{"result":{"EventCode":"1"},"EventCode":3}'),
+                           ("raw/layout-v1/a.json", 2, '{"result":{"EventCode":1}}'),
+                           ("raw/layout-v1/a.json", 3, '{"result":"EventCode"}')])
+    assert [r["outcome"] for r in sysmon.batch_outcomes(nested).orderBy("line_no").collect()] == [
+        "launch", "other_event", "other_event"]
+
+
 def test_append_keeps_every_row_and_partitions_by_date(spark, scratch):
     name = "launch_append_test"
     sink.create_launch_table(spark, name, f"{scratch}/launches")

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from builders import at, launches
 from emberline.operators import bursts, signals, signatures
 from emberline.sinks import tables as sink
@@ -80,12 +82,18 @@ def test_ingest_stream_restarts_without_loss_or_duplicates(spark, scratch):
     def run():
         stream = (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", "true").parquet(src))
-        jobs.start_to_parquet(jobs.ingest_stream(stream), f"{scratch}/out", f"{scratch}/ck",
-                              partition_by=[sink.EVENT_DATE]).awaitTermination()
+        jobs.start_ingest(stream, table, f"{scratch}/ck").awaitTermination()
 
+    table = "stream_ingest_test"
+    sink.create_launch_table(spark, table, f"{scratch}/launches", by_load=True)
     run()
     run()
-    got = sorted(r["process_guid"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    # A micro-batch that is replayed after a failure replaces what it wrote before.
+    loads = {r["load_id"] for r in spark.table(table).select("load_id").distinct().collect()}
+    again = spark.table(table).where(F.col("load_id") == min(loads)).drop("load_id", "event_date")
+    sink.write_load(spark.createDataFrame(again.collect(), again.schema), table, min(loads))
+    assert len(loads) == 3
+    got = sorted(r["process_guid"] for r in spark.table(table).collect())
     want = sorted(r["process_guid"] for r in sysmon.normalize_launches(lines).collect())
     assert got == want and len(got) == 7
 
