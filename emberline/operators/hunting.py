@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from emberline.operators.joins import broadcast_if_small
 from emberline.schemas import HUNT_COLUMNS
 
-# Characters by which indicators are looked up; each takes the longest run that it fills.
-RUN_SIZES = (8, 4, 2, 1)
+# Characters in the blocks by which indicators are looked up; each indicator takes the largest that it can.
+BLOCK_SIZES = (6, 3, 2, 1)
 
 
 def powershell_launcher_predicate() -> Column:
@@ -105,21 +105,22 @@ def clean_indicators(watchlist: DataFrame) -> DataFrame:
 def commands_with_indicators(launches: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each distinct command with every indicator that it contains literally.
 
-    An indicator can only be where its first characters are, so commands are
-    cut into all their runs of as many characters and joined with these on
-    equality; ``contains`` confirms the few pairs left. That takes one join,
-    however long the watch list is. Short indicators have shorter runs of
-    their own, so they don't make those of the others less telling.
+    Commands are cut into blocks of a few characters, one after another. Where
+    an indicator of at least twice that length (less one) occurs, it covers a
+    whole block, which then equals a piece of it. So blocks and pieces are joined
+    on equality and ``contains`` confirms the few pairs left: one join, however
+    long the watch list is. Short indicators take smaller blocks of their own.
     """
-    run = F.coalesce(*[F.when(F.length("indicator") >= size, size) for size in RUN_SIZES])
-    heads = indicators.withColumn("run", F.substring("indicator", F.lit(1), run))
-    sizes = sorted(r[0] for r in indicators.select(run).distinct().collect())  # at most one of each RUN_SIZES
-    # A match of no width at every place gives all runs in one pass.
-    runs = F.array_distinct(F.concat(F.array().cast("array<string>"), *[
-        F.regexp_extract_all("process_cmd", F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)) for size in sizes]))
+    size = F.coalesce(*[F.when(F.length("indicator") >= 2 * n - 1, n) for n in BLOCK_SIZES])
+    pieces = indicators.withColumn("size", size).withColumn("start", F.explode(F.sequence(F.lit(1), "size"))).select(
+        "indicator", F.substring("indicator", F.col("start"), F.col("size")).alias("block"))
+    sizes = sorted(r[0] for r in indicators.select(size).distinct().collect())  # at most one of each BLOCK_SIZES
+    blocks = F.array_distinct(F.concat(F.array().cast("array<string>"), *[
+        F.regexp_extract_all("process_cmd", F.lit(f"(?s)(.{{{n}}})"), F.lit(1)) for n in sizes]))
     commands = launches.where("process_cmd is not null").select("process_cmd").distinct()
-    return (commands.select("process_cmd", F.explode(runs).alias("run")).join(broadcast_if_small(heads), "run")
-            .where(F.col("process_cmd").contains(F.col("indicator"))).select("process_cmd", "indicator"))
+    return (commands.select("process_cmd", F.explode(blocks).alias("block"))
+            .join(broadcast_if_small(pieces), "block")
+            .where(F.col("process_cmd").contains(F.col("indicator"))).select("process_cmd", "indicator").distinct())
 
 
 def search_indicators(launches: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from emberline.operators.first_seen import FIRST_SEEN_RULES
 from emberline.operators.signatures import ROW_SIGNATURES
 from emberline.plans import detection
 from emberline.schemas import HUNT_COLUMNS
-from emberline.session import cut_lineage, ensure_utc
+from emberline.session import stored, ensure_utc
 from emberline.sources.tables import launches as read_launches
 from emberline.sources.tables import read_table
 
@@ -138,7 +138,7 @@ def all_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
 def hunt_to_process_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every launcher found by the hunt becomes a seed of one family job."""
     launches = _launches(spark, data_dir)
-    seeds = cut_lineage(hunting.hunt_powershell_launchers(launches).select(
+    seeds = stored(hunting.hunt_powershell_launchers(launches).select(
         F.col("process_guid").alias("seed_guid")).distinct())
     return lineage.process_family(lineage.family_index(launches, seeds), seeds)
 
@@ -151,7 +151,7 @@ def alert_process_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process families of the launches behind every alert, in one job."""
     launches = _launches(spark, data_dir)
     alerted = detection.alert_signals(spark, data_dir)
-    seeds = cut_lineage(alerted.where(F.col("detection_name").isin(PROCESS_RULE_NAMES))
+    seeds = stored(alerted.where(F.col("detection_name").isin(PROCESS_RULE_NAMES))
                         .select(F.col("evidence_key").alias("seed_guid")).distinct())
     return lineage.process_family(lineage.family_index(launches, seeds), seeds)
 

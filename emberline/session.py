@@ -78,3 +78,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and return the written table.
+
+    Cuts the lineage like :func:`cut_lineage` but computes ``df`` once, and
+    what follows knows its size and reads only the columns it needs. Order and
+    partitions aren't kept.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
