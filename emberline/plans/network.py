@@ -16,6 +16,10 @@ from emberline.session import scratch_path
 from emberline.sources.tables import read_table
 
 
+# Greatest depths among which a tree's is chosen.
+TREE_DEPTHS = (5, 10, 20, 30)
+
+
 @dataclass
 class Inputs:
     labelled: DataFrame
@@ -104,9 +108,9 @@ def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.prepared_vectors(i.labelled, i.prep)
 
 
-def fit_tree(i: Inputs) -> PipelineModel:
+def fit_tree(i: Inputs, max_depth: int = 30) -> PipelineModel:
     known = i.train.where(F.col("attack_category") != "unknown")
-    return models.fit_classifier(known, i.prep, models.decision_tree())
+    return models.fit_classifier(known, i.prep, models.decision_tree(max_depth))
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +121,22 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(model, i.test)
 
 
+def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the tree's depth by cross-validation, save the chosen tree and judge it once on the test rows.
+
+    Among equally good depths the smallest is chosen.
+    """
+    i = _inputs(spark, data_dir)
+    errors = models.validation_errors(models.prepared_vectors(i.train, i.prep), TREE_DEPTHS)
+    best = min(TREE_DEPTHS, key=lambda depth: (errors[depth], depth))
+    model = fit_tree(i, best)
+    model.write().save(scratch_path(spark, "tuned-tree"))
+    test_error = models.classification_error(models.predict(model, i.test)).first()["error"]
+    return spark.createDataFrame(
+        [(depth, errors[depth], depth == best, test_error if depth == best else None) for depth in TREE_DEPTHS],
+        "max_depth int, validation_error double, chosen boolean, test_error double")
+
+
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     return models.predict(models.fit_classifier(i.train, i.prep, models.linear_svm()), i.test)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from emberline.operators import features as feat
@@ -150,3 +151,53 @@ def test_a_batch_is_scored_by_the_saved_model(spark, data_root, tmp_path):
     found = {r.conn_id: r.prediction for r in network.score_batch(spark, folder, path).collect()}
     test = network._inputs(spark, folder).test
     assert found == {r.conn_id: r.prediction for r in tree.transform(test).select("conn_id", "prediction").collect()}
+
+
+def test_tuned_tree_beats_the_majority_class(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    rows = network.tune_decision_tree(spark, data_dir).collect()
+    [chosen] = [r for r in rows if r["chosen"]]
+    assert [r["max_depth"] for r in rows] == list(network.TREE_DEPTHS)
+    assert (chosen["validation_error"], chosen["max_depth"]) == min((r["validation_error"], r["max_depth"]) for r in rows)
+    assert all((r["test_error"] is None) != r["chosen"] for r in rows)
+    labelled = network.label_attacks(spark, data_dir)
+    for split, error in (("train", chosen["validation_error"]), ("test", chosen["test_error"])):
+        counts = [r["count"] for r in labelled.where(F.col("split") == split).groupBy("attack_category").count().collect()]
+        assert 1 - error > max(counts) / sum(counts)
+
+
+def test_copies_are_never_validated_on_each_other(spark):
+    # Every row has a feature of its own and one copy. Trees that saw the copies would be right about all.
+    rows = [(i, "train", "dos" if (i * 7919) % 13 < 6 else "probe", Vectors.dense([float(i), 0.0]))
+            for i in range(60) for _ in range(2)]
+    table = spark.createDataFrame(rows, ["conn_id", "split", "attack_category", "features"])
+    assert models.validation_errors(table, [20])[20] > 0.2
+
+
+def test_model_inputs_hold_the_standardized_features(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    prep = network._inputs(spark, data_dir).prep
+    names = prep.feature_columns()
+    vectors = {r["conn_id"]: r["features"].toArray() for r in network.prepare_model_inputs(spark, data_dir).collect()}
+    assert len(vectors) == spark.read.parquet(f"{data_dir}/connections.parquet").count()
+    assert {len(v) for v in vectors.values()} == {len(names)}
+    binary = spark.read.parquet(f"{data_dir}/connections.parquet").select("conn_id", "logged_in").collect()
+    at = [i for i, name in enumerate(names) if "logged_in" in name]
+    assert len(at) == 1 and all(vectors[r["conn_id"]][at[0]] == (r["logged_in"] or 0) for r in binary)
+
+
+def test_cluster_profile_covers_all_train_rows(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    profile = network.cluster_profile(spark, data_dir).collect()
+    train = spark.read.parquet(f"{data_dir}/connections.parquet").where("split = 'train'").count()
+    assert sum(r["rows"] for r in profile) == train
+    # Projected points are centred.
+    assert sum(r["rows"] * r["avg_pc1"] for r in profile) / train == pytest.approx(0, abs=1e-6)
+
+
+def test_compared_errors_are_those_of_each_model(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    found = {r["model"]: r["error"] for r in network.compare_models(spark, data_dir).collect()}
+    assert set(found) == {"decision_tree", "linear_svm", "nearest_neighbour"}
+    assert found["nearest_neighbour"] == network.knn_error(spark, data_dir).first()["error"]
+    assert found["decision_tree"] == network.classification_error(spark, data_dir).first()["error"]
