@@ -5,13 +5,12 @@ the smaller process guid. A finding is raised when that first sighting falls
 in the review period.
 
 Plan: one scan of the narrow key columns explodes each launch into one
-(rule, key, value) triple per rule and takes ``min(time)`` per triple with a
-hash aggregate (partial aggregation before the shuffle, so a hot host costs no
-more than its distinct pairs). Only pairs first seen inside the period fire;
-their launch rows are then recovered from the period slice alone (a filter
-on time that reaches the Parquet scan) by an equi-join on (rule, key, value,
-time), and the smallest guid wins. Evidence JSON is built for those few rows
-only.
+(rule, key, value) triple per rule and takes the smallest (time, guid) per
+triple (partial aggregation before the shuffle, so a hot host costs no more
+than its distinct pairs). Only pairs first seen inside the period fire; their
+whole rows are then fetched from the period slice alone (a filter on time that
+reaches the Parquet scan) by an equi-join on guid and time. Evidence JSON is
+built for those few rows only.
 
 With ``history="period"`` rows before the period are removed first, so a
 pair seen before and again inside the period fires.
@@ -73,6 +72,14 @@ def _triples(df: DataFrame, rules: Sequence[FirstSeenRule], extra: Sequence[str]
               .where(F.col("k").isNotNull() & F.col("v").isNotNull()))
 
 
+def first_sightings(launches: DataFrame, rules: Sequence[FirstSeenRule] = FIRST_SEEN_RULES) -> DataFrame:
+    """When and by which process each rule's pairs were first seen: rule, k, v, first_time, first_guid."""
+    return (_triples(launches, rules, ["time", "process_guid"]).groupBy("rule", "k", "v")
+            .agg(F.min(F.struct("time", "process_guid")).alias("first"))
+            .select("rule", "k", "v", F.col("first.time").alias("first_time"),
+                    F.col("first.process_guid").alias("first_guid")))
+
+
 def first_seen(launches: DataFrame, rules: Sequence[FirstSeenRule] = FIRST_SEEN_RULES,
                period_start: str = "2026-02-15 00:00:00", history: str = "all") -> DataFrame:
     """Findings of the given first-seen rules, in one pass over the history.
@@ -86,17 +93,16 @@ def first_seen(launches: DataFrame, rules: Sequence[FirstSeenRule] = FIRST_SEEN_
     timed = launches.where(F.col("time").isNotNull())
     if history == "period":
         timed = timed.where(F.col("time") >= start)
-    firsts = (_triples(timed, rules, ["time"])
-              .groupBy("rule", "k", "v")
-              .agg(F.min("time").alias("first_time"))
-              .where(F.col("first_time") >= start))
+    firsts = first_sightings(timed, rules).where(F.col("first_time") >= start)
+
+    def of_rule(columns: Sequence[str]) -> Column:
+        return F.element_at(F.array(*[F.col(c) for c in columns]), F.col("rule") + 1)
+
     in_period = timed.where(F.col("time") >= start)
-    candidates = _triples(in_period, rules, in_period.columns)
-    matched = candidates.join(
-        firsts,
-        (candidates["rule"] == firsts["rule"]) & (candidates["k"] == firsts["k"])
-        & (candidates["v"] == firsts["v"]) & (candidates["time"] == firsts["first_time"]),
-        "left_semi")
+    # One process can have several rows at one time, so the pair is compared too.
+    matched = in_period.join(firsts, in_period["process_guid"].eqNullSafe(firsts["first_guid"])
+                             & (in_period["time"] == firsts["first_time"])).where(
+        (F.col("k") == of_rule([r.key for r in rules])) & (F.col("v") == of_rule([r.value for r in rules])))
     evidence = row_evidence(launches.schema)
     chosen = (matched
               .groupBy("rule", "k", "v")

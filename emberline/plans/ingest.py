@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline.operators import sightings
 from emberline.plans.storage import unique_name
 from emberline.session import ensure_utc, scratch_path
 from emberline.sinks import tables as sink
@@ -54,6 +56,16 @@ def collector_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sysmon.batch_audit(stored)
 
 
+def update_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the collector batch into the stored inventory of sightings, and mark what it brings first."""
+    root, table = scratch_path(spark, "sightings"), unique_name("sightings")
+    known = sightings.inventory(read_launches(spark, data_dir)).withColumn("is_new", F.lit(False))
+    sink.save_table(known, table, f"{root}/history")
+    updated = sightings.add_batch(spark.table(table), sysmon.normalize_launches(_lines(spark, data_dir)))
+    sink.repoint_table(spark, table, sink.write_new_version(updated, root))
+    return spark.table(table)
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return sysmon.event_times(_lines(spark, data_dir))
 
