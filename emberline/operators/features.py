@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emberline.operators.joins import broadcast_if_small
 from emberline.schemas import (BINARY_FEATURES, FEATURE_NAMES,
                                NOMINAL_FEATURES, NUMERIC_FEATURES)
+from emberline.session import cut_lineage
 
 ROLES = {**{n: "nominal" for n in NOMINAL_FEATURES}, **{n: "binary" for n in BINARY_FEATURES},
          **{n: "numeric" for n in NUMERIC_FEATURES}}
@@ -194,45 +195,26 @@ def exact_quantiles(values: DataFrame, stats: DataFrame, probs: Sequence[float],
         *[F.max(F.when(F.col("j") == i, q)).alias(f"q{i}") for i in range(k)])
 
 
-# Values per (split, feature) up to which one task ranks a whole group.
-MAX_GROUP_VALUES = 5_000_000
-
-
 def describe_features(connections: DataFrame,
                       features: Sequence[str] = tuple(BINARY_FEATURES + NUMERIC_FEATURES),
-                      accuracy: int = 10_000,
-                      max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
+                      accuracy: int = 10_000) -> DataFrame:
     """Exact summary statistics per split and feature.
 
-    Moments and extremes come from one aggregation over the values.
-    Quartiles interpolate linearly between ranks and are exact either way:
-    the largest (split, feature) group is counted first, and up to
-    ``max_group_values`` values each group is ranked whole (over its
-    distinct values with their counts) by Spark's ``percentile``; above it,
-    :func:`exact_quantiles` ranks only the values inside narrow brackets, so
-    no task holds a feature's whole set of values.
+    Moments, extremes and a sketch of the values come from one aggregation.
+    The sketch tells between which values each quartile lies, and
+    :func:`exact_quantiles` ranks only those, interpolating linearly between
+    ranks. A higher ``accuracy`` makes the sketch larger and leaves fewer
+    values to rank; the result is the same.
     """
     values = _long_values(connections, features)
-    largest = (values.groupBy("split", "feature").agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.max("n")).first()[0] or 0)
     d = 3.0 / accuracy
     grid = [max(0.0, p - d) for p in QUARTILES] + [min(1.0, p + d) for p in QUARTILES]
-    bracketed = largest > max_group_values
-    extra = [F.percentile_approx("value", grid, accuracy).alias("bracket")] if bracketed else []
-    stats = values.groupBy("split", "feature").agg(
+    # Stored, the statistics are computed once for their three uses; one row per split and feature.
+    stats = cut_lineage(values.groupBy("split", "feature").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("vmin"),
-        F.max("value").alias("vmax"), *extra)
-    if bracketed:
-        quartiles = exact_quantiles(values, stats, QUARTILES, accuracy)
-    else:
-        quartiles = (values.groupBy("split", "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-                     .groupBy("split", "feature")
-                     .agg(F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]),
-                                       F.col("c")).alias("q"))
-                     .select("split", "feature",
-                             *[F.col("q")[i].alias(f"q{i}") for i in range(len(QUARTILES))]))
-    return stats.join(quartiles, ["split", "feature"]).select(
+        F.max("value").alias("vmax"), F.percentile_approx("value", grid, accuracy).alias("bracket")))
+    return stats.join(exact_quantiles(values, stats, QUARTILES, accuracy), ["split", "feature"]).select(
         "split", "feature", F.col("n").alias("count"), "mean", "stddev",
         F.col("vmin").alias("min"), F.col("q0").alias("q25"), F.col("q1").alias("q50"),
         F.col("q2").alias("q75"), F.col("vmax").alias("max"))

@@ -6,10 +6,8 @@ import pytest
 from emberline.operators import features as feat
 
 
-@pytest.mark.parametrize("accuracy,max_group_values",
-                         [(100, 0), (10_000, 0), (10_000, 5_000_000)],
-                         ids=["brackets", "small-group-fallback", "whole-groups"])
-def test_exact_quartiles_equal_numpy(spark, accuracy, max_group_values):
+@pytest.mark.parametrize("accuracy", [100, 10_000], ids=["narrow-brackets", "brackets-wider-than-groups"])
+def test_exact_quartiles_equal_numpy(spark, accuracy):
     rng = np.random.default_rng(3)
     n = 5000
     x = np.round(rng.lognormal(0, 2, n), 1)
@@ -20,8 +18,7 @@ def test_exact_quartiles_equal_numpy(spark, accuracy, max_group_values):
     rows.append(("lonely", 4.5, 1))     # a split holding a single value
     df = spark.createDataFrame(rows, "split string, src_bytes double, land int")
     got = {(r["split"], r["feature"]): r for r in
-           feat.describe_features(df, ["src_bytes", "land"], accuracy=accuracy,
-                                         max_group_values=max_group_values).collect()}
+           feat.describe_features(df, ["src_bytes", "land"], accuracy=accuracy).collect()}
     for split in ("train", "test", "lonely"):
         for feature, col in (("src_bytes", 1), ("land", 2)):
             arr = np.array([r[col] for r in rows if r[0] == split and r[col] is not None],

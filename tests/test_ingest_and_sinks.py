@@ -94,10 +94,36 @@ def test_upsert_is_idempotent_and_replaces_rows(spark, scratch):
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     sink.upsert_table(spark, name, first, ["k"], scratch)
     sink.upsert_table(spark, name, first, ["k"], scratch)
-    assert sorted(map(tuple, spark.table(name).collect())) == [("a", 1), ("b", 2)]
+    assert sorted(map(tuple, spark.table(name).select("k", "v").collect())) == [("a", 1), ("b", 2)]
     changed = spark.createDataFrame([("b", 5), ("c", 3), ("c", 3)], "k string, v int")
     sink.upsert_table(spark, name, changed, ["k"], scratch)
-    assert sorted(map(tuple, spark.table(name).collect())) == [("a", 1), ("b", 5), ("c", 3)]
+    assert sorted(map(tuple, spark.table(name).select("k", "v").collect())) == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_upsert_rewrites_only_partitions_of_its_keys(spark, scratch):
+    # A table stored without key partitions gets them with the first upsert.
+    name = "upsert_partitions_test"
+    spark.range(500).selectExpr("id AS k", "0 AS v").write.parquet(f"{scratch}/stored")
+    sink.register_table(spark, name, f"{scratch}/stored")
+
+    def files():
+        found = spark.table(name).select(sink.KEY_PART, F.input_file_name()).distinct().collect()
+        return {part: {file for other, file in found if other == part} for part, _ in found}
+
+    sink.upsert_table(spark, name, spark.createDataFrame([(500, 0)], "k long, v int"), ["k"], f"{scratch}/t", parts=8)
+    before = files()
+    assert len(before) == 8 and spark.table(name).count() == 501
+    # Keys of another integer type are the same keys.
+    after = sink.upsert_table(spark, name, spark.createDataFrame([(7, 1)], "k int, v int"), ["k"], f"{scratch}/t")
+    assert after.columns == ["k", "v"]
+    assert (after.count(), after.where("v = 1").collect()) == (501, [(7, 1)])
+    assert sum(before[part] != found for part, found in files().items()) == 1
+    # An empty batch changes nothing.
+    now = files()
+    sink.upsert_table(spark, name, after.where("k < 0"), ["k"], f"{scratch}/t")
+    assert files() == now
+    with pytest.raises(ValueError, match="partitioned by k"):
+        sink.upsert_table(spark, name, after, ["v"], f"{scratch}/t")
 
 
 def test_csv_export_round_trips_awkward_text(spark, scratch):
