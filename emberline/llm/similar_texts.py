@@ -5,7 +5,8 @@ in a common order, so only those are indexed. Rare n-grams come first and are
 indexed alone. Frequent ones, such as those of a passage that many texts
 quote, are indexed in twos: a text that runs out of rare n-grams lists its
 frequent ones in order, far enough that a similar text must share two
-neighbours. Texts under the same index key are then compared in full.
+neighbours. Texts under the same index key first compare short sketches, which
+rule out most pairs that differ too much, and the rest are compared in full.
 
 Which n-grams are frequent only decides how many texts are compared, never
 the result. That allows counting a fixed share of them and keeping the answer
@@ -18,7 +19,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.components import connected_components
@@ -34,6 +36,8 @@ COUNTED = np.uint64(0.3 * 2**55)
 FREQUENT = 12
 # Largest bit table, in bits (32 MB).
 MOST_BITS = 1 << 28
+# Bits in the sketch of a set.
+SKETCH_BITS = 256
 
 
 class GramSets:
@@ -62,6 +66,17 @@ class GramSets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.grams + np.uint64(1)))])
         return (sums[self.borders[1:]] - sums[self.borders[:-1]]).view(np.int64)
 
+    def sketches(self) -> pa.ListArray:
+        """SKETCH_BITS bits per set, each telling whether an odd number of its n-grams fall on it.
+
+        An n-gram that only one of two sets holds changes one bit, so the sets
+        differ in at least as many n-grams as their sketches do in bits.
+        """
+        at = self.owner * SKETCH_BITS + (self.grams & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+        odd = np.bincount(at, minlength=self.texts * SKETCH_BITS) & 1
+        numbers = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        return lists(numbers, np.arange(self.texts + 1) * (SKETCH_BITS // 64))
+
 
 class BitTable(NamedTuple):
     """A set of 64-bit numbers that may answer yes for others too, of bounded size.
@@ -119,6 +134,16 @@ def index_keys(sets: GramSets, shared: BitTable, frequent: BitTable, percent: in
             np.concatenate([sets.owner[alone], owner[1:][twos]]))
 
 
+def may_be_similar(percent: int) -> Column:
+    """Whether sets of sizes ``n``, ``m`` with sketches ``sketch_a``, ``sketch_b`` can reach ``percent``.
+
+    Similar sets differ in at most (100 - percent) / (100 + percent) of n + m n-grams.
+    """
+    differ = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m) "
+                  f"and {100 + percent} * ({differ}) <= {100 - percent} * (n + m)")
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """The id column, ``n_shingles`` and ``component_id`` of every document.
@@ -134,7 +159,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     digests, keys = index_texts(docs, words, percent, id_col, text_col)
     # Copies become one set, so that no step below meets a large group of them.
     distinct = (digests.filter("n_shingles > 0").groupBy("set_id")
-                .agg(F.min(id_col).alias("first"), F.first("n_shingles").alias("n")))
+                .agg(F.min(id_col).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
     roots = link_sets(docs, distinct, keys, words, percent, id_col, text_col)
     named = roots.join(distinct, roots.node == distinct.set_id).select("node", "root", "first")
     lowest = (named.union(distinct.join(roots.select(F.col("root").alias("set_id")).distinct(), "set_id")
@@ -150,7 +175,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
 def index_texts(docs: DataFrame, words: int, percent: int, id_col: str,
                 text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Every text's id, ``n_shingles`` and ``set_id``, and the index: ``key``, ``set_id`` and set size ``n``.
+    """Every text's id, ``n_shingles``, ``set_id`` and ``sketch``, and the index: ``key``, ``set_id`` and set size ``n``.
 
     Equal sets share their ``set_id`` and are indexed once. One pass writes both.
     """
@@ -174,14 +199,16 @@ def index_texts(docs: DataFrame, words: int, percent: int, id_col: str,
             sets = GramSets(texts, words)
             keys, owner = index_keys(sets, *(BitTable(*table) for table in tables.value), percent)
             names = sets.fingerprints()
-            yield [ids, np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64), names, sets.sizes]
-            yield [[None] * len(keys), np.ones(len(keys), np.int32), keys, names[owner], sets.sizes[owner]]
+            yield [ids, np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64), names, sets.sizes,
+                   sets.sketches()]
+            yield [[None] * len(keys), np.ones(len(keys), np.int32), keys, names[owner], sets.sizes[owner],
+                   pa.nulls(len(keys), pa.list_(pa.int64()))]
 
     path = scratch_path(spark, "text-index")
-    (scan_texts(docs, id_col, text_col, "is_key int, key long, set_id long, n_shingles long", index)
+    (scan_texts(docs, id_col, text_col, "is_key int, key long, set_id long, n_shingles long, sketch array<long>", index)
      .write.partitionBy("is_key").parquet(path))
     stored = spark.read.parquet(path)
-    return (stored.filter("is_key = 0").select(id_col, "n_shingles", "set_id"),
+    return (stored.filter("is_key = 0").select(id_col, "n_shingles", "set_id", "sketch"),
             stored.filter("is_key = 1").select("key", "set_id", F.col("n_shingles").alias("n")).distinct())
 
 
@@ -192,6 +219,7 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     The smallest set under a key leads it. First each set meets the leaders
     of its keys; that joins most copies of a text at a cost linear in their
     number. Then sets under one key that are still apart meet each other.
+    Pairs whose sketches differ too much are left out before they are stored.
     """
     spark = docs.sparkSession
     several = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("n", "set_id")).alias("lead"))
@@ -216,9 +244,11 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         return both.filter(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b")
 
-    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    sketches = distinct.select("set_id", "sketch")
     to_lead = (busy.select(F.col("set_id").alias("a"), "n", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("m"))
-               .filter(f"a != b and {close}").select("a", "b").distinct())
+               .filter(f"a != b and 100 * least(n, m) >= {percent} * greatest(n, m)").distinct()
+               .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+               .filter(may_be_similar(percent)).select("a", "b"))
     path = scratch_path(spark, "text-links")
     verified(to_lead).write.parquet(path)
     links = spark.read.parquet(path)
@@ -226,10 +256,11 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     left = busy.select("key", "set_id", "n").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
     apart = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    left = left.join(apart.select("key"), "key")
-    other = left.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
-    rest = (left.withColumnRenamed("set_id", "a").join(other, "key")
-            .filter(f"a < b and root != root_b and {close}").select("a", "b").distinct()
+    left = left.join(apart.select("key"), "key").join(sketches, "set_id")
+    one = left.toDF("a", "key", "n", "root", "sketch_a")
+    other = left.toDF("b", "key", "m", "root_b", "sketch_b")
+    rest = (one.join(other, "key").filter("a < b and root != root_b").filter(may_be_similar(percent))
+            .select("a", "b").distinct()
             .join(to_lead.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = scratch_path(spark, "text-links")
     verified(rest).write.parquet(more)
