@@ -37,7 +37,7 @@ FREQUENT = 12
 # Largest bit table, in bits (32 MB).
 MOST_BITS = 1 << 28
 # Bits in the sketch of a set.
-SKETCH_BITS = 256
+SKETCH_BITS = 512
 
 
 class GramSets:

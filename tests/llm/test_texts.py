@@ -13,7 +13,7 @@ from emberline.llm.nearest import top_products, whole_vectors
 from emberline.llm.quality import fit_quality, score_quality
 from emberline.llm.quality_rules import COUNTS, fit_rules, judge_texts
 from emberline.llm.samples import sample_each
-from emberline.llm.similar_texts import similar_groups
+from emberline.llm.similar_texts import GramSets, may_be_similar, similar_groups
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ter", "van") for b in ("ra", "shi", "un", "bel") for c in ("d", "sto", "e")]
@@ -161,3 +161,18 @@ def test_unseen_words_count_the_same_in_all_languages():
     # One language is known by few words; a rare word of the other must not pass for its own.
     found = log_frequencies({"aa": Counter(often=100_000, rare=2), "bb": Counter(schnee=2)}, ["aa", "bb"])
     assert found["rare"][0] > found["rare"][1]
+
+
+def test_sketches_never_rule_out_similar_texts(spark):
+    # Made-up texts that differ from the first in ever more words.
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join([f"x{i}" if i % 600 < cut else w for i, w in enumerate(words)]) for cut in range(0, 400, 7)]
+    sets = GramSets([*texts, "", None, "one two"], 5)
+    grams = [set(sets.grams[a:b].tolist()) for a, b in zip(sets.borders, sets.borders[1:])]
+    rows = [(i, len(g), s) for i, (g, s) in enumerate(zip(grams, sets.sketches().to_pylist()))]
+    found = spark.createDataFrame(rows, "b int, m int, sketch_b array<long>").crossJoin(
+        spark.createDataFrame(rows[:1], "a int, n int, sketch_a array<long>"))
+    kept = {r.b for r in found.filter(may_be_similar(80)).collect()}
+    similar = {i for i, g in enumerate(grams) if 100 * len(g & grams[0]) >= 80 * len(g | grams[0])}
+    assert similar <= kept and len(similar) > 5
+    assert len(kept) < len(texts) / 2
