@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.components import connected_components
@@ -256,10 +256,15 @@ def link_sets(docs: DataFrame, distinct: DataFrame, keys: DataFrame, words: int,
     left = busy.select("key", "set_id", "n").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
     apart = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    left = left.join(apart.select("key"), "key").join(sketches, "set_id")
-    one = left.toDF("a", "key", "n", "root", "sketch_a")
-    other = left.toDF("b", "key", "m", "root_b", "sketch_b")
-    rest = (one.join(other, "key").filter("a < b and root != root_b").filter(may_be_similar(percent))
+    # Near copies share many keys. A pair that also shares one of the keys just before this one is left to that key,
+    # so the smallest shared key always keeps it and few others do.
+    own_keys = Window.partitionBy("set_id").orderBy("key")
+    left = left.join(apart.select("key"), "key").join(sketches, "set_id").select(
+        "set_id", "key", "n", "root", "sketch", *[F.lag("key", back).over(own_keys) for back in (1, 2, 3)])
+    one = left.toDF("a", "key", "n", "root", "sketch_a", "a1", "a2", "a3")
+    other = left.toDF("b", "key", "m", "root_b", "sketch_b", "b1", "b2", "b3")
+    met = " or ".join(f"coalesce({before} in (b1, b2, b3), false)" for before in ("a1", "a2", "a3"))
+    rest = (one.join(other, "key").filter(f"a < b and root != root_b and not ({met})").filter(may_be_similar(percent))
             .select("a", "b").distinct()
             .join(to_lead.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = scratch_path(spark, "text-links")
