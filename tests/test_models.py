@@ -1,6 +1,9 @@
 """Features and models: exact checks where they exist, invariants otherwise."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
@@ -201,3 +204,13 @@ def test_compared_errors_are_those_of_each_model(spark, data_root):
     assert set(found) == {"decision_tree", "linear_svm", "nearest_neighbour"}
     assert found["nearest_neighbour"] == network.knn_error(spark, data_dir).first()["error"]
     assert found["decision_tree"] == network.classification_error(spark, data_dir).first()["error"]
+
+
+def test_distances_to_many_centres_take_little_memory():
+    rows, centres = np.random.default_rng(5).normal(size=(2000, 40)), np.zeros((400, 40))
+    tracemalloc.start()
+    found = models._centre_distances(centres).func(pd.Series(list(rows)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(np.stack(found), np.linalg.norm(rows, axis=1)[:, None])
+    assert peak < 40_000_000  # all differences at once would take 256 MB
