@@ -214,3 +214,14 @@ def test_distances_to_many_centres_take_little_memory():
     tracemalloc.stop()
     assert np.allclose(np.stack(found), np.linalg.norm(rows, axis=1)[:, None])
     assert peak < 40_000_000  # all differences at once would take 256 MB
+
+
+def test_vectors_meet_in_bundles_beyond_the_pair_budget(spark):
+    x = np.random.default_rng(3).normal(size=(3000, 4)) * [50, 1, 1, 1]
+    train = spark.createDataFrame([(i, f"c{i % 5}", x[i].tolist()) for i in range(2900)], "train_id long, label string, vec array<double>")
+    test = spark.createDataFrame([(i, x[i].tolist()) for i in range(2900, 3000)], "test_id long, vec array<double>")
+    found = models.exact_nearest_neighbour(train, test, exhaustive_pairs=0)
+    # No vector is copied row by row to the places where it is compared.
+    assert "vec#" not in found._jdf.queryExecution().executedPlan().toString()
+    nearest = ((x[2900:, None] - x[None, :2900]) ** 2).sum(-1).argmin(1)
+    assert {r.test_id: r.train_id for r in found.collect()} == {2900 + i: n for i, n in enumerate(nearest)}
