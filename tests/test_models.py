@@ -225,3 +225,18 @@ def test_vectors_meet_in_bundles_beyond_the_pair_budget(spark):
     assert "vec#" not in found._jdf.queryExecution().executedPlan().toString()
     nearest = ((x[2900:, None] - x[None, :2900]) ** 2).sum(-1).argmin(1)
     assert {r.test_id: r.train_id for r in found.collect()} == {2900 + i: n for i, n in enumerate(nearest)}
+
+
+def test_only_rows_that_share_a_bucket_are_neighbours(spark):
+    rng = np.random.default_rng(4)
+    x, buckets = rng.normal(size=(1300, 3)), rng.integers(0, 40, size=(1300, 2))
+    buckets[1299] = 99  # shared with no train row
+    rows = [(i, f"c{i % 5}", x[i].tolist(), buckets[i].tolist()) for i in range(1300)]
+    table = spark.createDataFrame(rows, "id long, label string, vec array<double>, buckets array<long>")
+    found = models.nearest_in_bundles(table.where("id < 1200").withColumnRenamed("id", "train_id"),
+                                      table.where("id >= 1200").withColumnRenamed("id", "test_id").drop("label"))
+    d = ((x[1200:, None] - x[None, :1200]) ** 2).sum(-1)
+    d[~(buckets[1200:, None] == buckets[None, :1200]).any(-1)] = np.inf
+    got = {r.test_id: r.train_id for r in models.best_match(found).collect()}
+    assert got == {1200 + i: int(row.argmin()) for i, row in enumerate(d) if np.isfinite(row.min())}
+    assert 1299 not in got
