@@ -206,6 +206,28 @@ def test_compared_errors_are_those_of_each_model(spark, data_root):
     assert found["decision_tree"] == network.classification_error(spark, data_dir).first()["error"]
 
 
+def test_neighbours_are_found_before_models_are_fitted(spark, monkeypatch):
+    # Made-up labels; each row counts when its label is searched.
+    searched = spark.sparkContext.accumulator(0)
+
+    def label(_):
+        searched.add(1)
+        return "dos"
+
+    def fit(*_):
+        raise InterruptedError
+
+    rows = spark.range(3).select(F.col("id").alias("conn_id"), F.lit("dos").alias("attack_category"))
+    matches = spark.range(3).select(F.col("id").alias("test_id"), F.udf(label)("id").alias("prediction"))
+    monkeypatch.setattr(network, "_inputs", lambda *_: network.Inputs(rows, rows, rows, None))
+    monkeypatch.setattr(network, "_vectors", lambda i, vectors, *_: vectors)
+    monkeypatch.setattr(models, "exact_nearest_neighbour", lambda *_: matches)
+    monkeypatch.setattr(network, "fit_tree", fit)
+    with pytest.raises(InterruptedError):
+        network.compare_models(spark, "")
+    assert searched.value == 3
+
+
 def test_distances_to_many_centres_take_little_memory():
     rows, centres = np.random.default_rng(5).normal(size=(2000, 40)), np.zeros((400, 40))
     tracemalloc.start()
