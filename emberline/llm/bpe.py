@@ -165,7 +165,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     """
     def encode(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         for names, texts in found:
-            yield [names, id_lists(map(codec(vocabulary).pieces.encode, texts))]
+            yield [names, id_lists(codec(vocabulary).pieces.encode_all(texts))]
 
     return scan_texts(docs, id_col, text_col, "ids array<int>", encode)
 
@@ -197,7 +197,7 @@ def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     def check(found: Iterator[tuple[list, list[str | None]]]) -> Iterator[list]:
         words = codec(vocabulary)
         for names, texts in found:
-            packed = [words.pieces.encode(text) for text in texts]
+            packed = words.pieces.encode_all(texts)
             yield [names, [len(ids) // 4 for ids in packed],
                    [hashlib.sha256(ids).hexdigest() for ids in packed],
                    [hashlib.sha256(words.decode(ids).encode()).hexdigest() for ids in packed]]

@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
         sequence, opened = TaskContext.get().partitionId() << 40, 0
         waiting: list[tuple] = []  # pieces of the open sequence, with their ids
         for names, texts in found:
-            packed = [encoder.encode(text) + closing for text in texts]
+            packed = [ids + closing for ids in encoder.encode_all(texts)]
             stream = b"".join(packed)
             doc_ends = np.cumsum([len(p) // 4 for p in packed])
             cuts = choose_cuts(*possible_cuts(np.frombuffer(stream, np.uint32), doc_ends, ends_sentence,

@@ -61,13 +61,13 @@ def count_tokens(docs: DataFrame, vocabulary: str, rule: str = "first", id_col:
         sizes = np.array([len(strings.get(i, b"")) for i in range(max(strings) + 1)], np.int64)
         for ids, texts in found:
             owner, section, first, chars, tokens = [], [], [], [], []
-            for doc, text in zip(ids, texts, strict=True):
+            for doc, text, packed in zip(ids, texts, encoder.encode_all(texts), strict=True):
                 starts = sections(text or "")
                 owner += [doc] * len(starts)
                 section += range(len(starts))
                 first += starts
                 chars += np.diff([*starts, len(text or "")]).tolist()
-                spans = sizes[np.frombuffer(encoder.encode(text), np.uint32)]
+                spans = sizes[np.frombuffer(packed, np.uint32)]
                 tokens += count_by_section(text or "", spans, starts, rule).tolist()
             yield [owner, section, first, chars, tokens]
 

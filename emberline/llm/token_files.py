@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, end, start = library_encoder(tokenizer, keeps_spaces), pack_ids([end_id]), 0
         part = TaskContext.get().partitionId()
         for ids, texts in found:
-            packed = [encoder.encode(text) + end for text in texts]
+            packed = [ids + end for ids in encoder.encode_all(texts)]
             counts = np.array([len(p) // 4 for p in packed], np.int64)
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())

@@ -10,7 +10,7 @@ from emberline.llm.bpe import codec, decode_ids, encode_texts, round_trip
 from emberline.llm.packing import pack_documents
 from emberline.llm.token_counts import count_tokens
 from emberline.llm.token_files import checksum_ids, read_token_files, write_token_files
-from emberline.llm.tokens import library_encoder, pack_ids, vocabulary_file
+from emberline.llm.tokens import PieceEncoder, library_encoder, pack_ids, vocabulary_file
 
 # Made-up texts with odd white space, special tokens, accents and repeated words.
 TEXTS = [None, "", " ", "a", "The cat's  whiskers.\n\n The end. ", "x\t y \n  z", "été 漢字 🎉 ﬁ", "a<|endoftext|> b",
@@ -50,6 +50,21 @@ def test_pieces_join_to_the_whole_text(name, keeps_spaces):
         assert encoder.encode(text) == pack_ids(library_ids(name, text))
 
 
+def test_new_words_of_many_texts_are_encoded_together():
+    # Made-up words; those with a common prefix only share their walk if they are encoded in one call.
+    calls = []
+
+    def encode(pieces):
+        calls.append(pieces)
+        return codec(vocabulary_file()).encode_strings(pieces)
+
+    encoder = PieceEncoder(encode, True, ["<|endoftext|>"])
+    texts = [f"a there{i} then{i}" for i in range(50)] + TEXTS
+    assert encoder.encode_all(texts) == [pack_ids(library_ids("byte_bpe_50k.json", text)) for text in texts]
+    assert len(calls) == 3  # words, starts of texts, and the text with a special token
+    assert encoder.encode_all(texts[:50]) == [encoder.encode(text) for text in texts[:50]] and len(calls) == 3
+
+
 def test_packing_covers_each_id_once(docs):
     rows = pack_documents(docs.dropDuplicates(["doc_id"]), vocabulary_file(), size=64).collect()
     for doc, text in enumerate(TEXTS):
